@@ -11,7 +11,7 @@ def strict_yyyymmdd(c: Column) -> Column:
 
     '0', '20210230', other shapes and NULL give NULL.
     """
-    return F.when(F.coalesce(c.rlike(r"^[0-9]{8}$"), F.lit(False)), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(F.coalesce(c.rlike(r"^[0-9]{8}$"), F.lit(False)), F.try_to_date(c, "yyyyMMdd"))
 
 
 def to_ddmmyyyy(d: Column) -> Column:
@@ -29,7 +29,7 @@ def text_date(c: Column) -> Column:
 
     No time-zone shift: '2026-03-01T23:59:59.000Z' is 2026-03-01.
     """
-    return F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
 def iso_instant(c: Column) -> Column:
