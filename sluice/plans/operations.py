@@ -95,10 +95,14 @@ def top_processes(processes: DataFrame, k: int = 10) -> DataFrame:
 
 
 def process_log_lines(top: DataFrame) -> DataFrame:
-    """(name, line) with 'yyyy-MM-dd,HH:mm:ss,S MB' for each top process."""
+    """(name, line) with 'yyyy-MM-dd,HH:mm:ss,S MB' for each top process.
+
+    An unknown time or size leaves its fields empty, so every process still gets a line.
+    """
     ts = F.col("sampled_at").cast("timestamp")
-    line = F.concat(F.date_format(ts, "yyyy-MM-dd,HH:mm:ss"), F.lit(","),
-                    F.col("size_mb").cast("decimal(20,2)").cast("string"), F.lit(" MB"))
+    when = F.coalesce(F.date_format(ts, "yyyy-MM-dd,HH:mm:ss"), F.lit(","))
+    size = F.coalesce(F.col("size_mb").cast("decimal(20,2)").cast("string"), F.lit(""))
+    line = F.concat(when, F.lit(","), size, F.lit(" MB"))
     return top.select("name", line.alias("line"))
 
 
