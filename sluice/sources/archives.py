@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.session import ship_package
+
 LINE_SCHEMA = "archive string, member string, line string"
 _ARROW = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line", pa.string())])
 
@@ -49,6 +51,7 @@ def _member_lines(path: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
 
 def read_zip_lines(spark: SparkSession, path: str, glob: str = "*.zip", batch_rows: int = 10_000) -> DataFrame:
     """(archive, member, line) for every line of every member of the archives under ``path``."""
+    ship_package(spark)
     paths = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
