@@ -17,6 +17,19 @@ from sluice.functions.random import hash32
 from sluice.session import cut_lineage
 
 
+# Rows one bucket should hold at most when the row count is known.
+ROWS_PER_BUCKET = 2_000_000
+# Upper limit on buckets; the table of bucket totals has one row per bucket.
+MAX_BUCKETS = 100_000
+
+
+def default_buckets(spark, rows: int | None = None) -> int:
+    """Buckets for numbering: from the row count when known, else the session's shuffle parallelism."""
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = max(64, parallelism) if rows is None else max(64, -(-rows // ROWS_PER_BUCKET))
+    return min(wanted, MAX_BUCKETS)
+
+
 def _bucket_offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
     totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_total"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +46,7 @@ def _running(bucketed: DataFrame, order: Sequence, weight: Column, name: str) ->
 
 
 def with_sorted_positions(df: DataFrame, order: Sequence[str], name: str = "position",
-                          weight: str | None = None, buckets: int = 64) -> DataFrame:
+                          weight: str | None = None, buckets: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ascending ``order``.
 
     With ``weight``, the position is the total weight of all earlier rows
@@ -41,12 +54,13 @@ def with_sorted_positions(df: DataFrame, order: Sequence[str], name: str = "posi
     ranges chosen by sampling; they are fixed once by checkpointing the
     range-partitioned rows, so the bucket totals and the numbering agree.
     """
-    ranged = cut_lineage(df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()))
+    n_buckets = buckets or default_buckets(df.sparkSession)
+    ranged = cut_lineage(df.repartitionByRange(n_buckets, *order).withColumn("_bucket", F.spark_partition_id()))
     w = F.col(weight) if weight else F.lit(1)
     return _running(ranged, [F.col(c) for c in order], w, name)
 
 
-def exact_median(df: DataFrame, column: str, buckets: int = 64) -> DataFrame:
+def exact_median(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
     """One row: the exact median of non-NULL ``column`` (mean of the two middle values).
 
     Values are first reduced to (value, count), which map-side aggregation does

@@ -282,7 +282,9 @@ def run_backfill(spark: SparkSession, pages: DataFrame, root: str, start: str |
 # ------------------------------------------------------------------- jobs
 
 def _pages(spark, data_dir):
-    return read_table(spark, data_dir, "search_pages")
+    from sluice.sources.pages import read_bronze_table
+    from sluice.tables import table_path
+    return read_bronze_table(spark, table_path(data_dir, "search_pages"))
 
 
 def _posts(spark, data_dir):

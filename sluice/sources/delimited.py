@@ -37,12 +37,15 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|", quote: str |
 
 
 def read_positional(spark: SparkSession, path: str, names: Sequence[str], sep: str = ";", header: bool = False,
-                    quote: str | None = '"') -> DataFrame:
+                    quote: str | None = '"', escape: str | None = '"') -> DataFrame:
     """Read delimited text and name the fields by position from ``names``.
 
-    A header line, when present, is skipped and its names ignored.
+    A header line, when present, is skipped and its names ignored.  Quoted
+    fields may hold the separator; a quote inside one is written twice.
     """
     reader = _reader(spark, sep, quote).schema(string_schema(names)).option("header", header)
+    if escape is not None:
+        reader = reader.option("escape", escape)
     if header:
         reader = reader.option("enforceSchema", True)
     return reader.csv(path)

@@ -30,6 +30,11 @@ PAGE = StructType([
 BRONZE = StructType([StructField("extract_date", StringType()), *PAGE.fields])
 
 
+def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read bronze pages stored as Parquet, with the explicit page schema (columns matched by name)."""
+    return spark.read.schema(BRONZE).parquet(path)
+
+
 def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
     """Read landed pages (JSON lines under ``extract_date=`` folders) with the page schema.
 

@@ -12,7 +12,9 @@ from sluice.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="sluice-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="sluice-warehouse-")
+    session = build_session("local[4]", app="sluice-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sluice-ckpt-"))
     yield session

@@ -83,18 +83,19 @@ def test_offset_out_of_range(spark, sf001):
 
 def test_load_is_idempotent(spark, sf0001, scratch):
     from sluice.tables import read_table
-    spark.sql("DROP TABLE IF EXISTS t_inv")
-    spark.sql("DROP TABLE IF EXISTS t_items")
-    spark.sql(f"CREATE TABLE t_inv ({sales.INVOICE_DDL}) USING parquet LOCATION '{scratch}/inv'")
-    read_table(spark, sf0001, "invoices").select(*sales.INVOICE_COLUMNS).write.insertInto("t_inv")
-    before = spark.table("t_inv").count()
+    import uuid
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    spark.sql(f"CREATE TABLE {db}.inv ({sales.INVOICE_DDL}) USING parquet")
+    read_table(spark, sf0001, "invoices").select(*sales.INVOICE_COLUMNS).write.insertInto(f"{db}.inv")
+    before = spark.table(f"{db}.inv").count()
     inv = sales.generate_invoices_job(spark, sf0001, n=50)
     items = sales.generate_items(inv, read_table(spark, sf0001, "products"))
-    out = sales.load_sales(spark, inv, items, "t_inv", "t_items", f"{scratch}/staging")
-    assert out.count() == 50 and spark.table("t_inv").count() == before + 50
-    n_items = spark.table("t_items").count()
-    sales.load_sales(spark, inv, items, "t_inv", "t_items", f"{scratch}/staging")
-    assert spark.table("t_inv").count() == before + 50 and spark.table("t_items").count() == n_items
+    out = sales.load_sales(spark, inv, items, f"{db}.inv", f"{db}.items", f"{scratch}/staging")
+    assert out.count() == 50 and spark.table(f"{db}.inv").count() == before + 50
+    n_items = spark.table(f"{db}.items").count()
+    sales.load_sales(spark, inv, items, f"{db}.inv", f"{db}.items", f"{scratch}/staging")
+    assert spark.table(f"{db}.inv").count() == before + 50 and spark.table(f"{db}.items").count() == n_items
     assert out.agg(F.sum("n_items")).first()[0] == n_items
 
 

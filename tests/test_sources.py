@@ -49,3 +49,31 @@ def test_delimited_reader_keeps_blanks_and_drops_surplus(spark, scratch):
     assert got == [(" 1", "x ", None), ("2", "y", "z")]
     pos = read_positional(spark, f"{scratch}/c.txt", ["p", "q", "r"], sep="|", header=True).collect()
     assert [tuple(r) for r in pos] == got
+
+
+def test_positional_reader_handles_doubled_quotes(spark, scratch):
+    open(f"{scratch}/r.csv", "w").write('1;"say ""hi""; ok";x\n2;plain;\n')
+    got = [tuple(r) for r in read_positional(spark, f"{scratch}/r.csv", ["a", "b", "c"]).collect()]
+    assert got == [("1", 'say "hi"; ok', "x"), ("2", "plain", None)]
+
+
+def test_sales_staging_is_reused_after_a_stop(spark, sf0001, scratch):
+    from sluice.plans import sales
+    from sluice.tables import read_table
+    import uuid
+    db = f"r_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    spark.sql(f"CREATE TABLE {db}.inv ({sales.INVOICE_DDL}) USING parquet")
+    inv = sales.generate_invoices_job(spark, sf0001, n=20)
+    items = sales.generate_items(inv, read_table(spark, sf0001, "products"))
+    inv.write.parquet(f"{scratch}/staging/invoices")
+    items.write.parquet(f"{scratch}/staging/items")
+    inv.write.insertInto(f"{db}.inv")
+    # A stop after appending invoices: the rerun generates other numbers, yet loads the staged batch.
+    later = sales.generate_invoices(spark.table(f"{db}.inv"), read_table(spark, sf0001, "buyers"),
+                                    read_table(spark, sf0001, "sellers"), n=20, tax_rate=0.1)
+    out = sales.load_sales(spark, later, sales.generate_items(later, read_table(spark, sf0001, "products")),
+                           f"{db}.inv", f"{db}.items", f"{scratch}/staging")
+    assert spark.table(f"{db}.inv").count() == 20
+    assert sorted(r.numero for r in out.collect()) == sorted(r.numero for r in inv.collect())
+    assert spark.table(f"{db}.items").join(inv, "numero", "left_anti").count() == 0
