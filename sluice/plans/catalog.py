@@ -68,7 +68,7 @@ def recreate_database(spark: SparkSession, database: str, allow_drop: bool = Fal
     if allow_drop:
         spark.sql(f"DROP DATABASE IF EXISTS {quote_name(database)} CASCADE")
         spark.sql(f"CREATE DATABASE {quote_name(database)}")
-    n = len(spark.catalog.listTables(database))
+    n = sum(1 for t in spark.catalog.listTables(database) if not t.isTemporary)
     return spark.createDataFrame([(database, n)], "database string, n_tables bigint")
 
 

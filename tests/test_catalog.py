@@ -101,3 +101,9 @@ def test_against_reference_sql(spark, sf001, name):
 def test_sql_function_draws_in_range(spark, sf001):
     stats = catalog.sql_function_job(spark, sf001).agg(F.min("draw"), F.max("draw")).first()
     assert 1 <= stats[0] and stats[1] < 1000
+
+
+def test_recreate_counts_tables_not_views(spark, db):
+    _sellers(spark).write.saveAsTable(f"{db}.s")
+    _sellers(spark).createOrReplaceTempView("some_view")
+    assert catalog.recreate_database(spark, db).first().n_tables == 1
