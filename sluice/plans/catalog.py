@@ -199,7 +199,7 @@ def csv_headerless_sink_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_lines(spark, out)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected rows as DuckDB SQL
 
 SQL_FUNCTION_SQL = """
 SELECT numero, 1 + (('0x' || substr(md5('42:rand_num:' || CAST(numero AS VARCHAR)), 1, 8))::BIGINT) % 999 AS draw

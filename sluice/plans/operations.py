@@ -133,7 +133,7 @@ def log_word_count_job(spark, data_dir):
     return word_totals(only_files(_log(spark, data_dir), ".txt"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected rows as DuckDB SQL
 
 LOG_FILTER_IP_SQL = r"""
 SELECT file, line FROM server_log

@@ -338,7 +338,7 @@ def partners_sql_view_job(spark, data_dir):
     return sql_view_counts(spark, _t(spark, data_dir, "partners"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected rows as DuckDB SQL
 
 # A yyyyMMdd text that is exactly eight digits forming a real date, else NULL.
 _ENTRY_DATE_SQL = ("CASE WHEN regexp_matches(data_de_entrada_sociedade, '^[0-9]{8}$') "

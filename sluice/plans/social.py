@@ -91,6 +91,19 @@ def rerun_silver_day(spark: SparkSession, pages: DataFrame, silver_path: str, da
         write_partitioned(posts, silver_path)
 
 
+def latest_posts(posts: DataFrame) -> DataFrame:
+    """One row per post id: the copy from the latest extract, with the largest counts among equals.
+
+    Posts come again on later pages or days with equal or larger like counts;
+    ``max_by`` keeps one copy per id and is combined map-side before the shuffle.
+    """
+    rank = F.struct("process_date", *[F.coalesce(F.col(m), F.lit(-1)).alias(m) for m in METRIC_COLUMNS],
+                    F.coalesce("created_at", F.lit("")).alias("c"), F.coalesce("text", F.lit("")).alias("t"))
+    kept = posts.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct(*[c for c in POST_COLUMNS if c != "id"], "process_date"), rank).alias("p"))
+    return kept.select(*[F.col("id") if c == "id" else F.col(f"p.{c}") for c in POST_COLUMNS], "p.process_date")
+
+
 # ------------------------------------------------------------------ gold
 
 def _dated(posts: DataFrame) -> DataFrame:
@@ -332,6 +345,10 @@ def approx_daily_distinct_job(spark, data_dir):
     return approx_daily_distinct(_posts(spark, data_dir))
 
 
+def latest_posts_job(spark, data_dir):
+    return latest_posts(_posts(spark, data_dir))
+
+
 def account_lookup_job(spark, data_dir, username: str = ACCOUNT_USERNAME):
     return account_lookup(_pages(spark, data_dir), username)
 
@@ -357,7 +374,7 @@ def daily_backfill_job(spark: SparkSession, data_dir: str, start: str | None = N
     return run_backfill(spark, _pages(spark, data_dir), root or work_dir(spark, "backfill"), start, end)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected rows as DuckDB SQL
 
 SILVER_TWEETS_SQL = """
 SELECT p.author_id, p.conversation_id, p.created_at, p.id, p.in_reply_to_user_id,
@@ -407,6 +424,16 @@ UNION ALL
 SELECT 'Total', sum(n_tweets)::BIGINT, sum(n_conversation)::BIGINT, sum(account_conversation)::BIGINT,
        sum(account_reply)::BIGINT, 'Week' FROM ({DAILY_INTERACTION_SQL})"""
 
+LATEST_POSTS_SQL = f"""
+SELECT p.author_id, p.conversation_id, p.created_at, id, p.in_reply_to_user_id, p.like_count, p.quote_count,
+       p.reply_count, p.retweet_count, p.text, p.process_date
+FROM (SELECT id, arg_max(struct_pack(author_id, conversation_id, created_at, in_reply_to_user_id, like_count,
+                                     quote_count, reply_count, retweet_count, text, process_date),
+                         struct_pack(process_date, l := coalesce(like_count, -1), q := coalesce(quote_count, -1),
+                                     r := coalesce(reply_count, -1), t := coalesce(retweet_count, -1),
+                                     c := coalesce(created_at, ''), x := coalesce(text, ''))) AS p
+      FROM ({SILVER_TWEETS_SQL}) WHERE id IS NOT NULL GROUP BY id)"""
+
 ACCOUNT_LOOKUP_SQL = f"""
 SELECT DISTINCT u.id, u.name, u.username FROM (SELECT unnest(includes.users) AS u FROM search_pages)
 WHERE u.username = '{ACCOUNT_USERNAME}'"""

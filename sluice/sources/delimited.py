@@ -37,15 +37,21 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|", quote: str |
 
 
 def read_positional(spark: SparkSession, path: str, names: Sequence[str], sep: str = ";", header: bool = False,
-                    quote: str | None = '"', escape: str | None = '"') -> DataFrame:
+                    quote: str | None = '"', escape: str | None = '"', infer_types: bool = False) -> DataFrame:
     """Read delimited text and name the fields by position from ``names``.
 
     A header line, when present, is skipped and its names ignored.  Quoted
     fields may hold the separator; a quote inside one is written twice.
+    Fields are text unless ``infer_types``, which costs an extra pass over the
+    input and turns digit-string identifiers into numbers.
     """
-    reader = _reader(spark, sep, quote).schema(string_schema(names)).option("header", header)
+    from sluice.operators.columns import rename_positional
+    reader = _reader(spark, sep, quote).option("header", header)
     if escape is not None:
         reader = reader.option("escape", escape)
+    if infer_types:
+        return rename_positional(reader.option("inferSchema", True).csv(path), names)
+    reader = reader.schema(string_schema(names))
     if header:
         reader = reader.option("enforceSchema", True)
     return reader.csv(path)

@@ -93,7 +93,7 @@ def test_describe_schema_names_nested_types(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["sql_function", "parameterized_sql", "csv_headerless_sink"])
-def test_against_reference_sql(spark, sf001, name):
+def test_against_expected_sql(spark, sf001, name):
     job = getattr(catalog, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(catalog, f"{name.upper()}_SQL"), sf001)
 

@@ -82,6 +82,6 @@ def test_text_files_by_name(spark, scratch):
 
 
 @pytest.mark.parametrize("name", ["log_filter_ip", "log_filter_method", "log_word_count"])
-def test_against_reference_sql(spark, sf001, name):
+def test_against_expected_sql(spark, sf001, name):
     job = getattr(operations, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(operations, f"{name.upper()}_SQL"), sf001)

@@ -1,4 +1,4 @@
-"""Registry and partner queries: hand-made edge cases and the reference SQL."""
+"""Registry and partner queries: hand-made edge cases and the expected SQL."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ QUERIES = ["registry_null_profile", "registry_row_counts", "company_labels", "co
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_against_reference_sql(spark, sf001, name):
+def test_against_expected_sql(spark, sf001, name):
     job = getattr(registry, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(registry, f"{name.upper()}_SQL"), sf001)
 

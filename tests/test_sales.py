@@ -104,6 +104,6 @@ QUERIES = ["random_int_draws", "random_picks", "generate_invoices", "generate_in
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_against_reference_sql(spark, sf001, name):
+def test_against_expected_sql(spark, sf001, name):
     job = getattr(sales, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(sales, f"{name.upper()}_SQL"), sf001)

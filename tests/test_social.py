@@ -113,6 +113,21 @@ QUERIES = ["silver_tweets", "silver_users", "daily_engagement", "daily_interacti
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_against_reference_sql(spark, sf001, name):
+def test_against_expected_sql(spark, sf001, name):
     job = getattr(social, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(social, f"{name.upper()}_SQL"), sf001)
+
+
+def test_latest_posts_keep_one_copy_per_id(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    posts = social.silver_posts(pages)
+    got = {r.id: tuple(r) for r in social.latest_posts(posts).collect()}
+    best = {}
+    for r in posts.collect():
+        if r.id is None:
+            continue
+        key = (r.process_date, *[-1 if r[m] is None else r[m] for m in social.METRIC_COLUMNS],
+               r.created_at or "", r.text or "")
+        if r.id not in best or key > best[r.id][0]:
+            best[r.id] = (key, tuple(r[c] for c in social.POST_COLUMNS) + (r.process_date,))
+    assert got == {k: v[1] for k, v in best.items()}

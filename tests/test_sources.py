@@ -77,3 +77,9 @@ def test_sales_staging_is_reused_after_a_stop(spark, sf0001, scratch):
     assert spark.table(f"{db}.inv").count() == 20
     assert sorted(r.numero for r in out.collect()) == sorted(r.numero for r in inv.collect())
     assert spark.table(f"{db}.items").join(inv, "numero", "left_anti").count() == 0
+
+
+def test_positional_names_tolerate_length_mismatch(spark, scratch):
+    open(f"{scratch}/t.csv", "w").write("1;2.5;x\n3;4.0;y\n")
+    df = read_positional(spark, f"{scratch}/t.csv", ["a", "b"], infer_types=True)
+    assert df.columns == ["a", "b", "_c2"] and df.schema["a"].dataType.typeName() == "integer"
