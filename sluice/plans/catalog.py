@@ -172,10 +172,12 @@ def parameterized_select(spark: SparkSession, table: str, columns: list[str], fi
 # ------------------------------------------------------------------- jobs
 
 def describe_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names and SQL type names of the lake's tables, one row per column."""
     return schema_rows(spark, {t: read_table(spark, data_dir, t).schema for t in LAKE_TABLES})
 
 
 def sql_function_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Register rand_num(lo, hi, k) and apply it to every invoice number in SQL."""
     define_rand_num(spark, seed)
     read_table(spark, data_dir, "invoices").createOrReplaceTempView("invoices")
     return spark.sql("SELECT numero, rand_num(1, 1000, numero) AS draw FROM invoices")
@@ -184,6 +186,7 @@ def sql_function_job(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 def parameterized_sql_job(spark: SparkSession, data_dir: str, table: str = "invoices",
                           columns: tuple[str, ...] = ("numero", "imposto"), filter_column: str = "matricula",
                           value: str | None = None) -> DataFrame:
+    """Chosen columns of rows matching a value, with table, columns and value bound."""
     read_table(spark, data_dir, "invoices").createOrReplaceTempView("invoices")
     if value is None:
         value = read_table(spark, data_dir, "sellers").agg(F.min("matricula")).first()[0]

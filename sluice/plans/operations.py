@@ -122,14 +122,17 @@ def _log(spark, data_dir):
 
 
 def log_filter_ip_job(spark, data_dir, ip: str = "10.40.0.17"):
+    """Log lines holding a whole, validated IPv4 address."""
     return filter_ip(only_files(_log(spark, data_dir), ".log"), ip)
 
 
 def log_filter_method_job(spark, data_dir, method: str = "post"):
+    """Log lines of one HTTP method given in any case."""
     return filter_method(only_files(_log(spark, data_dir), ".log"), method)
 
 
 def log_word_count_job(spark, data_dir):
+    """Files and whitespace-separated words over all '.txt' log rows."""
     return word_totals(only_files(_log(spark, data_dir), ".txt"))
 
 

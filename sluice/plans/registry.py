@@ -257,6 +257,7 @@ def _t(spark, data_dir, name):
 
 
 def registry_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of companies, establishments and partners."""
     out = None
     for t in ("companies", "establishments", "partners"):
         p = null_profile(_t(spark, data_dir, t), t)
@@ -265,6 +266,7 @@ def registry_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and non-NULL key count of each registry table."""
     out = None
     for t in ("companies", "establishments", "partners"):
         p = row_counts(_t(spark, data_dir, t), t)
@@ -273,68 +275,84 @@ def registry_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_labels_job(spark, data_dir):
+    """Each company labelled 'legal name - key'."""
     return company_labels(_t(spark, data_dir, "companies"))
 
 
 def company_last_first_name_job(spark, data_dir):
+    """Each company's legal name as 'last word, first word'."""
     return company_last_first_name(_t(spark, data_dir, "companies"))
 
 
 def special_situation_years_job(spark, data_dir):
+    """Establishments under a special situation, with its date as dd/MM/yyyy and year."""
     return special_situation_years(_t(spark, data_dir, "establishments"))
 
 
 def registry_company_summary_job(spark, data_dir):
+    """Per company: numeric capital, establishment and partner counts, earliest activity."""
     return company_summary(_t(spark, data_dir, "companies"), _t(spark, data_dir, "establishments"),
                            _t(spark, data_dir, "partners"))
 
 
 def companies_with_partners_job(spark, data_dir):
+    """Companies joined to their partners on the company key."""
     return companies_with_partners(_t(spark, data_dir, "companies"), _t(spark, data_dir, "partners"))
 
 
 def partners_fill_numeric_job(spark, data_dir):
+    """Partners with NULLs in numeric columns replaced by 0."""
     return fill_numeric(_t(spark, data_dir, "partners"))
 
 
 def partners_fill_text_job(spark, data_dir):
+    """Partners with NULLs in text columns replaced by '-'."""
     return fill_text(_t(spark, data_dir, "partners"))
 
 
 def top_partners_by_qualification_job(spark, data_dir, k: int = 5):
+    """The k partners with the highest qualification code, fully tie-broken."""
     return top_by_qualification(_t(spark, data_dir, "partners"), k)
 
 
 def top_partners_by_qualification_entry_job(spark, data_dir, k: int = 5):
+    """Top-k partners by qualification, earliest entry date first among equals."""
     return top_by_qualification_entry(_t(spark, data_dir, "partners"), k)
 
 
 def restaurant_partners_job(spark, data_dir, pattern: str = "RESTAURANTE"):
+    """Partners whose name contains a pattern, case-sensitive."""
     return name_contains(_t(spark, data_dir, "partners"), pattern)
 
 
 def partners_entered_mid_year_job(spark, data_dir):
+    """Partners who entered in June, July or August of any year."""
     return entered_between_months(_t(spark, data_dir, "partners"), 6, 8)
 
 
 def partners_entered_mid_year_sql_job(spark, data_dir, predicate: str = "month >= 6 and month <= 8"):
+    """Partners selected by a SQL-text predicate over the entry month."""
     return entered_where(_t(spark, data_dir, "partners"), predicate)
 
 
 def partner_age_band_by_year_job(spark, data_dir):
+    """Per entry year: partners with a year and their rounded mean age band."""
     return age_band_by_year(_t(spark, data_dir, "partners"))
 
 
 def partner_entries_per_year_job(spark, data_dir, from_year: int = 2010):
+    """Partner entries per year from a given year on, latest year first."""
     return entries_per_year(_t(spark, data_dir, "partners"), from_year)
 
 
 def partner_entries_per_year_with_total_job(spark, data_dir, from_year: int = 2010):
+    """Yearly partner entry counts plus a 'Total' row."""
     yearly = entries_per_year(_t(spark, data_dir, "partners"), from_year)
     return with_total_row(yearly, "year", ["count"])
 
 
 def partners_sql_view_job(spark, data_dir):
+    """Partners counted per identifier type through a registered view and SQL."""
     return sql_view_counts(spark, _t(spark, data_dir, "partners"))
 
 

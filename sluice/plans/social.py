@@ -313,6 +313,7 @@ def silver_tweets_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def silver_users_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the silver user table partitioned by process day and read it back."""
     from sluice.session import work_dir
     out = out_dir or work_dir(spark, "silver-user")
     write_partitioned(silver_users(_pages(spark, data_dir)), out)
@@ -321,6 +322,7 @@ def silver_users_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def daily_engagement_job(spark: SparkSession, data_dir: str, account_id: str = ACCOUNT_ID,
                          out_dir: str | None = None) -> DataFrame:
+    """The account's daily engagement, written as a JSON report and read back."""
     from sluice.session import work_dir
     out = out_dir or work_dir(spark, "gold-engagement")
     return write_json_report(daily_engagement(_posts(spark, data_dir), account_id), out)
@@ -328,40 +330,49 @@ def daily_engagement_job(spark: SparkSession, data_dir: str, account_id: str = A
 
 def daily_interaction_job(spark: SparkSession, data_dir: str, account_id: str = ACCOUNT_ID,
                           out_dir: str | None = None) -> DataFrame:
+    """Everyone's daily interaction with the account, written as a JSON report and read back."""
     from sluice.session import work_dir
     out = out_dir or work_dir(spark, "gold-interaction")
     return write_json_report(daily_interaction(_posts(spark, data_dir), account_id), out)
 
 
 def daily_interaction_count_once_job(spark, data_dir, account_id: str = ACCOUNT_ID):
+    """Daily interaction report where each post counts at most once."""
     return daily_interaction(_posts(spark, data_dir), account_id, count_once=True)
 
 
 def daily_interaction_with_total_job(spark, data_dir):
+    """Daily interaction report with a 'Total' row of summed daily values."""
     return interaction_with_total(daily_interaction(_posts(spark, data_dir)))
 
 
 def approx_daily_distinct_job(spark, data_dir):
+    """Approximate daily distinct posts, conversations and authors."""
     return approx_daily_distinct(_posts(spark, data_dir))
 
 
 def latest_posts_job(spark, data_dir):
+    """One row per post id: its copy from the latest extract day."""
     return latest_posts(_posts(spark, data_dir))
 
 
 def account_lookup_job(spark, data_dir, username: str = ACCOUNT_USERNAME):
+    """The account's user records among included users, by exact username."""
     return account_lookup(_pages(spark, data_dir), username)
 
 
 def account_posts_job(spark, data_dir, username: str = ACCOUNT_USERNAME):
+    """Posts written by the account named by a username."""
     return account_posts(_pages(spark, data_dir), username)
 
 
 def extract_run_check_job(spark, data_dir):
+    """Per extract day: pages, empty pages, last pages, completeness, repeated posts."""
     return extract_run_check(_pages(spark, data_dir))
 
 
 def bronze_page_sink_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land search pages as JSON lines per extract day and return a summary read back."""
     from sluice.session import work_dir
     out = out_dir or work_dir(spark, "bronze")
     land_bronze(_pages(spark, data_dir), out)
@@ -370,6 +381,7 @@ def bronze_page_sink_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def daily_backfill_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                        root: str | None = None) -> DataFrame:
+    """Land, transform and summarise every run day in a date range; safe to rerun."""
     from sluice.session import work_dir
     return run_backfill(spark, _pages(spark, data_dir), root or work_dir(spark, "backfill"), start, end)
 
