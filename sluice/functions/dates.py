@@ -43,3 +43,9 @@ def iso_instant(c: Column) -> Column:
 def weekday_name(d: Column) -> Column:
     """English three-letter weekday name (Mon … Sun)."""
     return F.date_format(d, "E")
+
+
+def wall_clock_utc(c: Column) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant (TIMESTAMP)."""
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))

@@ -85,3 +85,15 @@ def test_text_files_by_name(spark, scratch):
 def test_against_expected_sql(spark, sf001, name):
     job = getattr(operations, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(operations, f"{name.upper()}_SQL"), sf001)
+
+
+def test_wall_clock_utc_is_zone_independent(spark):
+    from sluice.functions.dates import wall_clock_utc
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 1, 23, 59, 59, 123456),)], "ts timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        micros = df.select(F.unix_micros(wall_clock_utc(F.col("ts")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert micros == int(dt.datetime(2026, 6, 1, 23, 59, 59, 123456, tzinfo=dt.timezone.utc).timestamp() * 1e6)
