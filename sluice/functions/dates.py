@@ -49,3 +49,13 @@ def wall_clock_utc(c: Column) -> Column:
     """A zone-less timestamp read as UTC wall-clock time, as an instant (TIMESTAMP)."""
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+def run_day(instant: Column, start_hour: int = 9) -> Column:
+    """The run day whose window [day start_hour:00, next day start_hour:00) UTC holds ``instant``.
+
+    Equivalent to the start of ``window(instant, '1 day', '1 day', f'{start_hour} hours')``,
+    computed from epoch seconds so the session time zone plays no part.
+    """
+    shifted = F.unix_seconds(instant) - start_hour * 3600
+    return F.date_from_unix_date(F.floor(shifted / 86400).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.functions.dates import iso_instant, text_date, weekday_name
+from sluice.functions.dates import iso_instant, run_day, text_date, weekday_name
 from sluice.sources.pages import read_bronze_json
 from sluice.tables import read_table
 
@@ -230,12 +230,6 @@ def bronze_summary(bronze: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- backfill
 
-def _window_bounds(day: F.Column) -> tuple[F.Column, F.Column]:
-    """[day 09:00, next day 09:00) UTC as epoch seconds."""
-    start = F.unix_date(day).cast("long") * 86400 + 9 * 3600
-    return start, start + 86400
-
-
 def backfill_summary(pages: DataFrame, start: str, end: str) -> DataFrame:
     """One row per day in [start, end]: pages, posts, users and posts outside the run window."""
     spark = pages.sparkSession
@@ -248,11 +242,11 @@ def backfill_summary(pages: DataFrame, start: str, end: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"),
         F.sum(F.coalesce(F.size("data"), F.lit(0))).alias("n_posts"),
         F.sum(F.coalesce(F.size("includes.users"), F.lit(0))).alias("n_users"))
-    lo, hi = _window_bounds(F.col("process_date"))
-    instant = F.unix_micros(iso_instant(F.col("p.created_at"))) / 1_000_000
+    window_day = run_day(iso_instant(F.col("p.created_at")))
     outside = (in_range.select("process_date", F.explode("data").alias("p"))
                .groupBy("process_date").agg(
-                   F.count_if(instant.isNull() | (instant < lo) | (instant >= hi)).alias("n_outside_window")))
+                   F.count_if(F.coalesce(window_day != F.col("process_date"), F.lit(True)))
+                   .alias("n_outside_window")))
     counts = page_counts.join(outside, "process_date", "left")
     return days.join(counts, "process_date", "left").select(
         "process_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
@@ -292,6 +286,14 @@ def run_backfill(spark: SparkSession, pages: DataFrame, root: str, start: str |
     return result
 
 
+def run_backfill_from_search(spark: SparkSession, query: str, start: str, end: str, lake_root: str,
+                             **transport) -> DataFrame:
+    """Extract every daily window of ``query`` from the paged search source, then backfill it into ``lake_root``."""
+    from sluice.sources.search_api import read_search_pages
+    pages = read_search_pages(spark, query, start, end, **transport)
+    return run_backfill(spark, pages, lake_root, start, end)
+
+
 # ------------------------------------------------------------------- jobs
 
 def _pages(spark, data_dir):

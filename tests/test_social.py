@@ -131,3 +131,29 @@ def test_latest_posts_keep_one_copy_per_id(spark, sf001):
         if r.id not in best or key > best[r.id][0]:
             best[r.id] = (key, tuple(r[c] for c in social.POST_COLUMNS) + (r.process_date,))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_run_day_edges(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.dates import iso_instant, run_day
+    df = spark.createDataFrame([("2026-01-02T08:59:59.999Z",), ("2026-01-02T09:00:00Z",), ("x",)], "c string")
+    got = [r[0] for r in df.select(run_day(iso_instant(F.col("c")))).collect()]
+    assert got == [dt.date(2026, 1, 1), dt.date(2026, 1, 2), None]
+
+
+def test_backfill_from_search_files(spark, scratch):
+    import json
+    import os
+    day = f"{scratch}/api/q/2026-01-01"
+    os.makedirs(day)
+    post = {"author_id": "1", "conversation_id": "c", "created_at": "2026-01-01T10:00:00.000Z", "id": "9",
+            "public_metrics": {"like_count": 1, "quote_count": 0, "reply_count": 0, "retweet_count": 0},
+            "text": "olá"}
+    json.dump({"data": [post], "meta": {"next_token": "t2"}}, open(f"{day}/_first.json", "w"))
+    json.dump({"data": [post], "includes": {"users": [{"id": "1", "username": "u"}]}, "meta": {}},
+              open(f"{day}/t2.json", "w"))
+    out = social.run_backfill_from_search(spark, "q", "2026-01-01", "2026-01-02", f"{scratch}/lake",
+                                          transport="file", root=f"{scratch}/api")
+    got = {r.process_date.isoformat(): tuple(r)[1:] for r in out.collect()}
+    assert got == {"2026-01-01": (2, 2, 1, 0), "2026-01-02": (0, 0, 0, 0)}
