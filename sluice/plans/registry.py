@@ -144,6 +144,22 @@ def company_summary(companies: DataFrame, establishments: DataFrame, partners: D
                     F.coalesce("n_partners", F.lit(0)).alias("n_partners"), "first_activity"))
 
 
+def largest_chains(establishments: DataFrame, companies: DataFrame, k: int = 20) -> DataFrame:
+    """The k companies with the most establishments, with their share of all establishments.
+
+    Counts are combined map-side, the top k is a distributed top-k, and only
+    those k rows are joined to the company names (a broadcast bounded by k).
+    """
+    total = establishments.count()
+    counts = establishments.groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("n_establishments"))
+    order = [F.desc("n_establishments"), F.asc_nulls_last("cnpj_basico")]
+    top = _ranked_top(counts, order, k)
+    names = companies.select("cnpj_basico", "razao_social_nome_empresarial")
+    return (F.broadcast(top).join(names, "cnpj_basico", "left")
+            .select("rank", "cnpj_basico", "razao_social_nome_empresarial", "n_establishments",
+                    (F.col("n_establishments") / F.lit(total)).alias("share")))
+
+
 def companies_with_partners(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Inner join on the company key, keeping one key column.
 
@@ -295,6 +311,11 @@ def registry_company_summary_job(spark, data_dir):
                            _t(spark, data_dir, "partners"))
 
 
+def largest_chains_job(spark, data_dir, k: int = 20):
+    """The k companies with the most establishments and their share of all establishments."""
+    return largest_chains(_t(spark, data_dir, "establishments"), _t(spark, data_dir, "companies"), k)
+
+
 def companies_with_partners_job(spark, data_dir):
     """Companies joined to their partners on the company key."""
     return companies_with_partners(_t(spark, data_dir, "companies"), _t(spark, data_dir, "partners"))
@@ -411,6 +432,13 @@ LEFT JOIN (SELECT cnpj_basico, count(*) AS n, min({_strict_date_sql('data_de_ini
            FROM establishments GROUP BY cnpj_basico) e USING (cnpj_basico)
 LEFT JOIN (SELECT cnpj_basico, count(*) AS n FROM partners GROUP BY cnpj_basico) p USING (cnpj_basico)"""
 
+LARGEST_CHAINS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, e.cnpj_basico ASC NULLS LAST) AS INTEGER) AS rank, e.cnpj_basico,
+       c.razao_social_nome_empresarial, n AS n_establishments, n / (SELECT count(*) FROM establishments) AS share
+FROM (SELECT cnpj_basico, count(*) AS n FROM establishments GROUP BY cnpj_basico) e
+LEFT JOIN companies c USING (cnpj_basico)
+QUALIFY rank <= 20"""
+
 COMPANIES_WITH_PARTNERS_SQL = "SELECT " + ", ".join(
     ["c.cnpj_basico"] + [f"c.{x}" for x in COMPANY_COLUMNS[1:]] + [f"p.{x}" for x in PARTNER_COLUMNS[1:]]
 ) + " FROM companies c JOIN partners p ON c.cnpj_basico = p.cnpj_basico"

@@ -74,7 +74,7 @@ def test_mid_year_sql_matches_column_filter(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-QUERIES = ["registry_null_profile", "registry_row_counts", "company_labels", "company_last_first_name",
+QUERIES = ["largest_chains", "registry_null_profile", "registry_row_counts", "company_labels", "company_last_first_name",
            "special_situation_years", "registry_company_summary", "companies_with_partners",
            "partners_fill_numeric", "partners_fill_text", "restaurant_partners", "partners_entered_mid_year",
            "partner_age_band_by_year", "partner_entries_per_year", "partner_entries_per_year_with_total",
