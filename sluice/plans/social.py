@@ -50,10 +50,17 @@ def silver_users(pages: DataFrame) -> DataFrame:
     return exploded.select("u.created_at", "u.id", "u.name", "u.username", "process_date")
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "process_date") -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
+def write_partitioned(df: DataFrame, path: str, column: str = "process_date", rebalance: bool = True) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``.
+
+    With ``rebalance``, rows are first rebalanced on ``column``: adaptive
+    execution then gives each day about one file and splits a day too large for
+    one task, instead of every task writing a small file for every day it
+    holds.  Input already laid out one day per file (landed bronze) skips it.
+    """
+    out = df.hint("rebalance", column) if rebalance else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column).parquet(path))
 
 
 def clear_partition(spark: SparkSession, path: str, schema: StructType, column: str, value) -> None:
@@ -218,7 +225,7 @@ def land_bronze(pages: DataFrame, path: str) -> None:
 
     Rewriting a day replaces that day's folder only; non-ASCII text is written as is.
     """
-    (pages.select("extract_date", "query", "page_no", "data", "includes", "meta")
+    (pages.select("extract_date", "query", "page_no", "data", "includes", "meta").hint("rebalance", "extract_date")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("extract_date").json(path))
 
@@ -273,8 +280,9 @@ def run_backfill(spark: SparkSession, pages: DataFrame, root: str, start: str |
     bronze = read_bronze_json(spark, f"{root}/bronze").where(
         F.col("extract_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     posts, users = silver_posts(bronze), silver_users(bronze)
-    write_partitioned(posts, f"{root}/silver/tweet")
-    write_partitioned(users, f"{root}/silver/user")
+    # Landed bronze holds each day in its own files, so the silver writes need no rebalancing.
+    write_partitioned(posts, f"{root}/silver/tweet", rebalance=False)
+    write_partitioned(users, f"{root}/silver/user", rebalance=False)
     summary = backfill_summary(bronze, start, end)
     summary.write.mode("overwrite").parquet(f"{root}/runs/{start}_{end}")
     result = spark.read.parquet(f"{root}/runs/{start}_{end}")
