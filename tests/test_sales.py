@@ -107,3 +107,21 @@ QUERIES = ["random_int_draws", "random_picks", "generate_invoices", "generate_in
 def test_against_expected_sql(spark, sf001, name):
     job = getattr(sales, f"{name}_job")
     assert_same_rows(job(spark, sf001), getattr(sales, f"{name.upper()}_SQL"), sf001)
+
+
+def test_load_rejects_repeated_or_null_keys(spark, scratch):
+    import datetime as dt
+    import uuid
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    inv = spark.createDataFrame([(1, "c", "m", dt.date(2026, 1, 1), 0.1), (1, "c", "m", dt.date(2026, 1, 1), 0.1)],
+                                sales.INVOICE_DDL)
+    items = spark.createDataFrame([(1, "p", 1, 1.0)], sales.ITEM_DDL)
+    with pytest.raises(ValueError):
+        sales.load_sales(spark, inv, items, f"{db}.inv", f"{db}.items", f"{scratch}/staging1")
+    assert spark.table(f"{db}.inv").count() == 0 and spark.table(f"{db}.items").count() == 0
+    no_cpf = spark.createDataFrame([(2, None, "m", dt.date(2026, 1, 1), 0.1)], sales.INVOICE_DDL)
+    with pytest.raises(ValueError):
+        sales.load_sales(spark, no_cpf, items.withColumn("numero", F.lit(2).cast("long")), f"{db}.inv",
+                         f"{db}.items", f"{scratch}/staging2")
+    assert spark.table(f"{db}.inv").count() == 0
