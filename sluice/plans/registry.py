@@ -407,7 +407,7 @@ FROM companies"""
 
 SPECIAL_SITUATION_YEARS_SQL = f"""
 SELECT cnpj_basico, cnpj_ordem, situacao_especial, strftime(d, '%d/%m/%Y') AS data_da_situacao_especial,
-       year(d) AS year
+       CAST(year(d) AS INTEGER) AS year
 FROM (SELECT *, {_strict_date_sql('data_da_situacao_especial')} AS d FROM establishments) WHERE d IS NOT NULL"""
 
 REGISTRY_CLEAN_COMPANIES_SQL = """
@@ -452,15 +452,16 @@ PARTNERS_FILL_TEXT_SQL = "SELECT " + ", ".join(
 RESTAURANT_PARTNERS_SQL = "SELECT * FROM partners WHERE contains(nome_do_socio_ou_razao_social, 'RESTAURANTE')"
 
 PARTNERS_ENTERED_MID_YEAR_SQL = f"""
-SELECT nome_do_socio_ou_razao_social, strftime(d, '%d/%m/%Y') AS data_de_entrada_sociedade, month(d) AS month
+SELECT nome_do_socio_ou_razao_social, strftime(d, '%d/%m/%Y') AS data_de_entrada_sociedade,
+       CAST(month(d) AS INTEGER) AS month
 FROM (SELECT *, {_ENTRY_DATE_SQL} AS d FROM partners) WHERE month(d) BETWEEN 6 AND 8"""
 
 PARTNER_AGE_BAND_BY_YEAR_SQL = f"""
-SELECT year(d) AS year, count(year(d)) AS total_ano, round(avg(faixa_etaria), 0) AS faixa_etaria_media
+SELECT CAST(year(d) AS INTEGER) AS year, count(year(d)) AS total_ano, round(avg(faixa_etaria), 0) AS faixa_etaria_media
 FROM (SELECT *, {_ENTRY_DATE_SQL} AS d FROM partners) GROUP BY year(d)"""
 
 PARTNER_ENTRIES_PER_YEAR_SQL = f"""
-SELECT year(d) AS year, count(*) AS count
+SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS count
 FROM (SELECT *, {_ENTRY_DATE_SQL} AS d FROM partners) WHERE year(d) >= 2010 GROUP BY year(d)"""
 
 PARTNER_ENTRIES_PER_YEAR_WITH_TOTAL_SQL = f"""
