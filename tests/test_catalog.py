@@ -107,3 +107,15 @@ def test_recreate_counts_tables_not_views(spark, db):
     _sellers(spark).write.saveAsTable(f"{db}.s")
     _sellers(spark).createOrReplaceTempView("some_view")
     assert catalog.recreate_database(spark, db).first().n_tables == 1
+
+
+def test_batch_size_never_changes_the_rows(spark, sf0001):
+    invoices = spark.read.parquet(f"{sf0001}/invoices.parquet")
+    stored = []
+    for batch in (1, 7, 1000):
+        url = derby_memory_url(f"b{uuid.uuid4().hex[:8]}")
+        append_jdbc(invoices, url, "INV", batch_size=batch)
+        stored.append(read_jdbc(spark, url, "INV"))
+    for other in stored[1:]:
+        assert stored[0].exceptAll(other).count() == 0 and other.exceptAll(stored[0]).count() == 0
+    assert stored[0].count() == invoices.count()

@@ -125,3 +125,22 @@ def test_load_rejects_repeated_or_null_keys(spark, scratch):
         sales.load_sales(spark, no_cpf, items.withColumn("numero", F.lit(2).cast("long")), f"{db}.inv",
                          f"{db}.items", f"{scratch}/staging2")
     assert spark.table(f"{db}.inv").count() == 0
+
+
+def test_generated_keys_resolve_and_ignore_partitioning(spark, sf001):
+    from sluice.tables import read_table
+    inv = sales.generate_invoices_job(spark, sf001, n=400)
+    buyers, sellers = read_table(spark, sf001, "buyers"), read_table(spark, sf001, "sellers")
+    assert inv.join(buyers, "cpf", "left_anti").count() == 0
+    assert inv.join(sellers, "matricula", "left_anti").count() == 0
+    items = sales.generate_items(inv, read_table(spark, sf001, "products"))
+    assert items.join(read_table(spark, sf001, "products"), "codigo_do_produto", "left_anti").count() == 0
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        again = sales.generate_invoices(read_table(spark, sf001, "invoices").repartition(7), buyers.repartition(5),
+                                        sellers, n=400)
+        again_items = sales.generate_items(again, read_table(spark, sf001, "products").repartition(4))
+        assert again.exceptAll(inv).count() == 0 and again_items.exceptAll(items).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
