@@ -87,11 +87,14 @@ def clean_partners(partners: DataFrame) -> DataFrame:
     return partners.withColumn("data_de_entrada_sociedade", reformat_yyyymmdd(F.col("data_de_entrada_sociedade")))
 
 
-def run_registry_clean(spark: SparkSession, paths: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
+def run_registry_clean(spark: SparkSession, paths: dict[str, str], out_dir: str, bucketed_into: str | None = None,
+                       buckets: int = 64) -> dict[str, DataFrame]:
     """Load the three registry tables from text, profile them and write cleaned Parquet.
 
     ``paths`` maps 'companies', 'establishments' and 'partners' to file globs.
     Writes ``out_dir/null_profile`` and ``out_dir/<table>`` and returns them read back.
+    With ``bucketed_into`` (a database), the cleaned tables are also saved there
+    bucketed by company key, for shuffle-free joins and per-company summaries.
     """
     raw = {t: read_registry_files(spark, p, t) for t, p in paths.items()}
     raw["partners"] = type_partners(raw["partners"])
@@ -103,10 +106,23 @@ def run_registry_clean(spark: SparkSession, paths: dict[str, str], out_dir: str)
     for t, fn in cleaners.items():
         fn(raw[t]).write.mode("overwrite").parquet(f"{out_dir}/{t}")
     result = {t: spark.read.parquet(f"{out_dir}/{t}") for t in cleaners}
+    if bucketed_into:
+        save_bucketed(result, bucketed_into, buckets)
     result["null_profile"] = spark.read.parquet(f"{out_dir}/null_profile")
     return result
 
 
+def save_bucketed(tables: dict[str, DataFrame], database: str, buckets: int, key: str = "cnpj_basico") -> None:
+    """Save registry tables as catalog tables bucketed and sorted by the company key.
+
+    Later aggregations by company and joins between these tables (same key,
+    same bucket count) then read co-located buckets and need no shuffle.
+    """
+    for name, df in tables.items():
+        (df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+         .saveAsTable(f"{database}.{name}"))
+
+
 # ---------------------------------------------------------------- companies
 
 def company_labels(companies: DataFrame) -> DataFrame:

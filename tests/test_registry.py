@@ -98,3 +98,38 @@ def test_clean_pipeline_from_text(spark, sf001, scratch):
     assert_same_rows(out["establishments"], registry.REGISTRY_CLEAN_ESTABLISHMENTS_SQL, sf001)
     assert_same_rows(out["partners"], registry.REGISTRY_CLEAN_PARTNERS_SQL, sf001)
     assert_same_rows(out["null_profile"], registry.REGISTRY_NULL_PROFILE_SQL, sf001)
+
+
+def test_bucketed_tables_summarise_without_shuffle(spark, sf001, scratch):
+    import uuid
+    db = f"reg_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    tables = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("companies", "establishments", "partners")}
+    registry.save_bucketed(tables, db, buckets=8)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Without broadcasts the joins are sort-merge joins over co-located buckets.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        summary = registry.company_summary(spark.table(f"{db}.companies"), spark.table(f"{db}.establishments"),
+                                           spark.table(f"{db}.partners"))
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan, plan
+        assert_same_rows(summary, registry.REGISTRY_COMPANY_SUMMARY_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_clean_pipeline_can_save_bucketed_tables(spark, sf0001, scratch):
+    import uuid
+
+    from sluice.tables import read_table
+    db = f"reg_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    paths = {}
+    for t in ("companies", "establishments", "partners"):
+        write_csv(read_table(spark, sf0001, t), f"{scratch}/in/{t}", sep=";", header=False, quote='"')
+        paths[t] = f"{scratch}/in/{t}/part-*"
+    out = registry.run_registry_clean(spark, paths, f"{scratch}/out", bucketed_into=db, buckets=4)
+    stored = spark.table(f"{db}.partners")
+    assert stored.exceptAll(out["partners"]).count() == 0
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {db}.partners").where("col_name = 'Num Buckets'").first().data_type == "4"
