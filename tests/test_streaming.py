@@ -42,3 +42,16 @@ def test_invalid_address_refuses_to_start(spark, scratch):
     with pytest.raises(ValueError):
         logs.filter_ip_stream(spark, scratch, f"{scratch}/o", f"{scratch}/c", "300.1.1.1")
     assert operations.valid_ipv4("10.40.0.17")
+
+
+def test_text_log_stream_resumes(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/in")
+    # Made-up log lines for the test.
+    open(f"{scratch}/in/a.log", "w").write("10.0.0.1 GET /\n10.0.0.11 GET /\n")
+    open(f"{scratch}/in/a.txt", "w").write("10.0.0.1 ignored\n")
+    logs.filter_ip_text_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "10.0.0.1").awaitTermination()
+    open(f"{scratch}/in/b.log", "w").write("x 10.0.0.1\n")
+    logs.filter_ip_text_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "10.0.0.1").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("a.log", "10.0.0.1 GET /"), ("b.log", "x 10.0.0.1")]
