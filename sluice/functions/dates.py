@@ -59,3 +59,8 @@ def run_day(instant: Column, start_hour: int = 9) -> Column:
     """
     shifted = F.unix_seconds(instant) - start_hour * 3600
     return F.date_from_unix_date(F.floor(shifted / 86400).cast("int"))
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (timestamps), with microsecond precision."""
+    return F.timestamp_diff("MICROSECOND", start, end) / 1_000_000

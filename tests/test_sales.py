@@ -144,3 +144,17 @@ def test_generated_keys_resolve_and_ignore_partitioning(spark, sf001):
         assert again.exceptAll(inv).count() == 0 and again_items.exceptAll(items).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_load_records_statistics(spark, sf0001, scratch):
+    import uuid
+
+    from sluice.tables import read_table
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    inv = sales.generate_invoices_job(spark, sf0001, n=10)
+    products = read_table(spark, sf0001, "products")
+    sales.load_sales(spark, inv, lambda staged: sales.generate_items(staged, products), f"{db}.inv", f"{db}.items",
+                     f"{scratch}/staging", stats_table=f"{db}.load_stats")
+    row = spark.table(f"{db}.load_stats").first()
+    assert row.method == "parquet_append" and row.n_invoices == 10 and row.n_items >= 10 and row.seconds >= 0
