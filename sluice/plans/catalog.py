@@ -72,6 +72,11 @@ def recreate_database(spark: SparkSession, database: str, allow_drop: bool = Fal
     return spark.createDataFrame([(database, n)], "database string, n_tables bigint")
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    """One row per database of the catalog."""
+    return spark.sql("SHOW DATABASES").select(F.col("namespace").alias("database"))
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {quote_name(database)}").where(~F.col("isTemporary")).select(
         F.lit(database).alias("database"), F.lower("tableName").alias("table_name"))

@@ -158,3 +158,25 @@ def test_load_records_statistics(spark, sf0001, scratch):
                      f"{scratch}/staging", stats_table=f"{db}.load_stats")
     row = spark.table(f"{db}.load_stats").first()
     assert row.method == "parquet_append" and row.n_invoices == 10 and row.n_items >= 10 and row.seconds >= 0
+
+
+def test_csv_bulk_method_loads_the_same_rows(spark, sf0001, scratch):
+    import uuid
+
+    from sluice.tables import read_table
+    products = read_table(spark, sf0001, "products")
+    loaded = {}
+    for method in ("parquet_append", "csv_bulk"):
+        db = f"s_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/{method}'")
+        inv = sales.generate_invoices_job(spark, sf0001, n=15)
+        sales.load_sales(spark, inv, lambda staged: sales.generate_items(staged, products), f"{db}.inv",
+                         f"{db}.items", f"{scratch}/staging-{method}", method=method)
+        loaded[method] = (spark.table(f"{db}.inv"), spark.table(f"{db}.items"))
+    for a, b in zip(loaded["parquet_append"], loaded["csv_bulk"]):
+        assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_databases_are_listed(spark):
+    from sluice.plans import catalog
+    assert "default" in {r.database for r in catalog.list_databases(spark).collect()}
