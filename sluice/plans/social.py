@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from sluice.functions.dates import iso_instant, run_day, text_date, weekday_name
 from sluice.sources.pages import read_bronze_json
-from sluice.tables import read_table
 
 ACCOUNT_ID = "1504000000000000001"
 ACCOUNT_USERNAME = "lumenacademia"
