@@ -169,9 +169,12 @@ def interaction_with_total(report: DataFrame) -> DataFrame:
     return body.select("created_date", *sums, "weekday").unionByName(total)
 
 
-def write_json_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the whole report at ``path`` with ``report`` as JSON lines; return it read back."""
-    report.write.mode("overwrite").json(path)
+def write_json_report(report: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace the whole report at ``path`` with ``report`` as JSON lines; return it read back.
+
+    ``single_file`` writes one file through one task; keep it for small reports only.
+    """
+    (report.coalesce(1) if single_file else report).write.mode("overwrite").json(path)
     return report.sparkSession.read.schema(report.schema).json(path)
 
 

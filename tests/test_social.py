@@ -157,3 +157,13 @@ def test_backfill_from_search_files(spark, scratch):
                                           transport="file", root=f"{scratch}/api")
     got = {r.process_date.isoformat(): tuple(r)[1:] for r in out.collect()}
     assert got == {"2026-01-01": (2, 2, 1, 0), "2026-01-02": (0, 0, 0, 0)}
+
+
+def test_json_report_replaces_old_rows_and_can_be_one_file(spark, scratch):
+    import glob
+    old = spark.createDataFrame([(dt.date(1999, 1, 1), 1)], "created_date date, n long")
+    social.write_json_report(old, f"{scratch}/r")
+    new = spark.createDataFrame([(dt.date(2026, 1, i), i) for i in range(1, 6)], "created_date date, n long")
+    back = social.write_json_report(new.repartition(3), f"{scratch}/r", single_file=True)
+    assert sorted(r.n for r in back.collect()) == [1, 2, 3, 4, 5]
+    assert len(glob.glob(f"{scratch}/r/part-*")) == 1
