@@ -137,6 +137,12 @@ def table_snapshot(spark: SparkSession, tables: list[str], root: str, snapshot_d
         "table_name", F.col("snapshot_date").cast("date").alias("snapshot_date"), "n_rows")
 
 
+def snapshot_database(spark: SparkSession, database: str, root: str, snapshot_date: str | None = None) -> DataFrame:
+    """Back up every table of ``database`` under ``root/snapshot_date``; returns the manifest."""
+    tables = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if not t.isTemporary]
+    return table_snapshot(spark, sorted(tables), root, snapshot_date)
+
+
 def table_restore(spark: SparkSession, table: str, root: str, snapshot_date: str) -> DataFrame:
     """Replace ``table`` with its copy from ``snapshot_date``; report 'missing' if there is none."""
     name = table.split(".")[-1]
