@@ -119,14 +119,22 @@ def bulk_load_csv(spark: SparkSession, path: str, table: str, sep: str = ",") ->
 
 # ------------------------------------------------------ snapshot / restore
 
-def table_snapshot(spark: SparkSession, tables: list[str], root: str, snapshot_date: str | None = None) -> DataFrame:
-    """Copy each table to ``root/snapshot_date/table``; return (table_name, snapshot_date, n_rows)."""
+def table_snapshot(spark: SparkSession, tables: list[str], root: str, snapshot_date: str | None = None,
+                   parallel: int = 4) -> DataFrame:
+    """Copy each table to ``root/snapshot_date/table``; return (table_name, snapshot_date, n_rows).
+
+    Up to ``parallel`` copies run as concurrent Spark jobs, so small tables do
+    not leave the cluster idle while one large table is copied.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     day = snapshot_date or dt.date.today().isoformat()
-    rows = []
-    for t in tables:
-        target = f"{root}/{day}/{t.split('.')[-1]}"
-        spark.table(t).write.mode("overwrite").parquet(target)
-        rows.append((t.split(".")[-1], day))
+
+    def copy(t: str) -> None:
+        spark.table(t).write.mode("overwrite").parquet(f"{root}/{day}/{t.split('.')[-1]}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(copy, tables))
+    rows = [(t.split(".")[-1], day) for t in tables]
     manifest = spark.createDataFrame(rows, "table_name string, snapshot_date string")
     counts = None
     for t, d in rows:
