@@ -38,8 +38,9 @@ def nonnegative_or_zero(c: Column) -> Column:
 
 
 def decimal_comma(c: Column) -> Column:
-    """'1000,50' → 1000.5; thousands separators and other text give NULL."""
-    return F.translate(c, ",", ".").try_cast("double")
+    """'1000,50' → 1000.5; thousands separators, other text and 'NaN' give NULL."""
+    value = F.translate(c, ",", ".").try_cast("double")
+    return F.when(~F.isnan(value), value)
 
 
 def truncated_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:

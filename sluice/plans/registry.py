@@ -428,7 +428,8 @@ FROM (SELECT *, {_strict_date_sql('data_da_situacao_especial')} AS d FROM establ
 
 REGISTRY_CLEAN_COMPANIES_SQL = """
 SELECT cnpj_basico, razao_social_nome_empresarial, natureza_juridica, qualificacao_do_responsavel,
-       TRY_CAST(replace(capital_social_da_empresa, ',', '.') AS DOUBLE) AS capital_social_da_empresa,
+       nullif(TRY_CAST(replace(capital_social_da_empresa, ',', '.') AS DOUBLE), 'NaN'::DOUBLE)
+         AS capital_social_da_empresa,
        porte_da_empresa, ente_federativo_responsavel
 FROM companies"""
 
@@ -441,7 +442,8 @@ REGISTRY_CLEAN_PARTNERS_SQL = "SELECT " + ", ".join(
     for c in PARTNER_COLUMNS) + " FROM partners"
 
 REGISTRY_COMPANY_SUMMARY_SQL = f"""
-SELECT c.cnpj_basico, TRY_CAST(replace(c.capital_social_da_empresa, ',', '.') AS DOUBLE) AS capital,
+SELECT c.cnpj_basico, nullif(TRY_CAST(replace(c.capital_social_da_empresa, ',', '.') AS DOUBLE), 'NaN'::DOUBLE)
+         AS capital,
        coalesce(e.n, 0) AS n_establishments, coalesce(p.n, 0) AS n_partners, e.first_activity
 FROM companies c
 LEFT JOIN (SELECT cnpj_basico, count(*) AS n, min({_strict_date_sql('data_de_inicio_atividade')}) AS first_activity

@@ -21,12 +21,12 @@ def _partners(spark, rows):
 
 def test_decimal_comma_and_names(spark):
     df = spark.createDataFrame([("1", "ANA DE SOUZA", "1000,50"), ("2", "ANA", "1.234,56"), ("3", "X LTDA ", "n/d"),
-                                ("4", None, None), ("5", "B", "0,00")],
+                                ("4", None, None), ("5", "B", "0,00"), ("6", "C", "NaN")],
                                "cnpj_basico string, razao_social_nome_empresarial string, capital_social_da_empresa string")
     cap = {r.cnpj_basico: r.capital_social_da_empresa for r in registry.clean_companies(df).collect()}
-    assert cap == {"1": 1000.5, "2": None, "3": None, "4": None, "5": 0.0}
+    assert cap == {"1": 1000.5, "2": None, "3": None, "4": None, "5": 0.0, "6": None}
     names = {r.cnpj_basico: r.last_first for r in registry.company_last_first_name(df).collect()}
-    assert names == {"1": "SOUZA, ANA", "2": "ANA, ANA", "3": ", X", "4": None, "5": "B, B"}
+    assert names == {"1": "SOUZA, ANA", "2": "ANA, ANA", "3": ", X", "4": None, "5": "B, B", "6": "C, C"}
     labels = {r.cnpj_basico: r.label for r in registry.company_labels(df).collect()}
     assert labels["3"] == "X LTDA  - 3" and labels["4"] == "4"
 
