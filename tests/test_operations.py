@@ -97,3 +97,20 @@ def test_wall_clock_utc_is_zone_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert micros == int(dt.datetime(2026, 6, 1, 23, 59, 59, 123456, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+
+
+def test_top_k_per_group_matches_a_plain_sort(spark):
+    import random
+
+    from sluice.operators.topk import top_k_per_group
+    rng = random.Random(7)
+    # Group 'hot' holds most rows; sizes repeat so ties are broken by id.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randrange(5)}", i, rng.randrange(50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id long, size long")
+    got = top_k_per_group(df, ["g"], [F.desc("size"), F.asc("id")], 7, spread_by=F.hash("id"), buckets=5)
+    got = sorted((r.g, r.rank, r.id) for r in got.collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:7]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ordered)]
+    assert got == sorted(want)
