@@ -180,3 +180,13 @@ def test_csv_bulk_method_loads_the_same_rows(spark, sf0001, scratch):
 def test_databases_are_listed(spark):
     from sluice.plans import catalog
     assert "default" in {r.database for r in catalog.list_databases(spark).collect()}
+
+
+def test_exact_median_matches_python_on_random_values(spark):
+    import random
+    import statistics
+    rng = random.Random(11)
+    for n in (1, 2, 57, 400):
+        values = [rng.choice([0.05, 0.1, 0.12, round(rng.random(), 3)]) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+        assert exact_median(df, "x", buckets=4).first()["median"] == pytest.approx(statistics.median(values))
