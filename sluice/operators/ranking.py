@@ -93,3 +93,26 @@ def with_hash_ordinals(df: DataFrame, key: str, name: str = "ordinal", buckets:
     """
     bucketed = df.withColumn("_bucket", F.pmod(hash32(salt, "bucket", F.col(key)), F.lit(buckets)))
     return _running(bucketed, [F.col(key)], F.lit(1), name)
+
+
+def next_marked_time(df: DataFrame, group: str, time_us: str, marked: str, name: str = "next_us",
+                     buckets: int | None = None) -> DataFrame:
+    """Add the earliest ``time_us`` of a marked row in the same group that is strictly later.
+
+    Rows are split into key ranges of (group, time), so a group holding a large
+    share of the table spans many buckets.  Within a bucket a range window finds
+    the next marked time; a row with none there takes the earliest marked time
+    of a later bucket of its group, from a table with one row per (bucket, group).
+    """
+    n_buckets = buckets or default_buckets(df.sparkSession)
+    ranged = cut_lineage(df.repartitionByRange(n_buckets, group, time_us)
+                         .withColumn("_bucket", F.spark_partition_id()))
+    mark_time = F.when(F.col(marked), F.col(time_us))
+    later = Window.partitionBy("_bucket", group).orderBy(time_us).rangeBetween(1, Window.unboundedFollowing)
+    local = ranged.withColumn("_local", F.min(mark_time).over(later))
+    firsts = ranged.groupBy("_bucket", group).agg(F.min(mark_time).alias("_first"))
+    following = Window.partitionBy(group).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    carry = firsts.withColumn("_carry", F.min("_first").over(following)).drop("_first")
+    return (local.join(carry, ["_bucket", group], "left")
+            .withColumn(name, F.coalesce("_local", "_carry"))
+            .drop("_bucket", "_local", "_carry"))

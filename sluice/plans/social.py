@@ -190,6 +190,26 @@ def approx_daily_distinct(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("author_id", rsd).alias("n_authors"))
 
 
+def account_reply_latency(posts: DataFrame, account_id: str = ACCOUNT_ID) -> DataFrame:
+    """Per created_date of the account's posts: how many got a reply from another author, and how fast.
+
+    Posts are first reduced to one copy per id.  For each account post, the
+    answer is the earliest post by another author in the same conversation
+    created strictly later (any day).  latency is in seconds.
+    """
+    from sluice.operators.ranking import next_marked_time
+    unique = latest_posts(posts).where(F.col("conversation_id").isNotNull())
+    timed = unique.withColumn("t_us", F.unix_micros(iso_instant(F.col("created_at")))).where(F.col("t_us").isNotNull())
+    other = F.col("author_id").isNotNull() & (F.col("author_id") != account_id)
+    marked = timed.select("id", "author_id", "conversation_id", "created_at", "t_us", other.alias("_other"))
+    answered = next_marked_time(marked, "conversation_id", "t_us", "_other", "reply_us")
+    own = answered.where(F.col("author_id") == account_id).withColumn(
+        "latency", (F.col("reply_us") - F.col("t_us")) / 1_000_000)
+    return _dated(own).groupBy("created_date").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count("latency").alias("n_answered"),
+        F.avg("latency").alias("avg_latency_s"), F.max("latency").alias("max_latency_s"))
+
+
 # --------------------------------------------------------------- accounts
 
 def account_lookup(pages: DataFrame, username: str = ACCOUNT_USERNAME) -> DataFrame:
@@ -368,6 +388,11 @@ def latest_posts_job(spark, data_dir):
     return latest_posts(_posts(spark, data_dir))
 
 
+def account_reply_latency_job(spark, data_dir, account_id: str = ACCOUNT_ID):
+    """Per day of the account's posts: posts, posts answered by another author, mean and max latency."""
+    return account_reply_latency(_posts(spark, data_dir), account_id)
+
+
 def account_lookup_job(spark, data_dir, username: str = ACCOUNT_USERNAME):
     """The account's user records among included users, by exact username."""
     return account_lookup(_pages(spark, data_dir), username)
@@ -458,6 +483,21 @@ FROM (SELECT id, arg_max(struct_pack(author_id, conversation_id, created_at, in_
                                      c := coalesce(created_at, ''), x := coalesce(text, ''))) AS p
       FROM ({SILVER_TWEETS_SQL}) WHERE id IS NOT NULL GROUP BY id)"""
 
+ACCOUNT_REPLY_LATENCY_SQL = f"""
+WITH t AS (
+  SELECT id, author_id, conversation_id, created_at,
+         epoch_us(coalesce(TRY_STRPTIME(created_at, '%Y-%m-%dT%H:%M:%S.%gZ'),
+                           TRY_STRPTIME(created_at, '%Y-%m-%dT%H:%M:%SZ'))) AS t_us
+  FROM ({LATEST_POSTS_SQL}) WHERE conversation_id IS NOT NULL),
+v AS (SELECT * FROM t WHERE t_us IS NOT NULL),
+a AS (SELECT a.created_at,
+             (SELECT min(o.t_us) FROM v o WHERE o.conversation_id = a.conversation_id AND o.t_us > a.t_us
+                AND o.author_id IS NOT NULL AND o.author_id <> '{ACCOUNT_ID}') - a.t_us AS d
+      FROM v a WHERE a.author_id = '{ACCOUNT_ID}')
+SELECT TRY_CAST(substr(created_at, 1, 10) AS DATE) AS created_date, count(*) AS n_posts, count(d) AS n_answered,
+       avg(d / 1000000) AS avg_latency_s, max(d / 1000000) AS max_latency_s
+FROM a GROUP BY 1"""
+
 ACCOUNT_LOOKUP_SQL = f"""
 SELECT DISTINCT u.id, u.name, u.username FROM (SELECT unnest(includes.users) AS u FROM search_pages)
 WHERE u.username = '{ACCOUNT_USERNAME}'"""

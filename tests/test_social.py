@@ -107,7 +107,7 @@ def test_approx_distinct_within_bounds(spark, sf001):
             assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
 
 
-QUERIES = ["silver_tweets", "silver_users", "daily_engagement", "daily_interaction",
+QUERIES = ["account_reply_latency", "silver_tweets", "silver_users", "daily_engagement", "daily_interaction",
            "daily_interaction_count_once", "daily_interaction_with_total", "account_lookup", "account_posts",
            "extract_run_check", "bronze_page_sink", "daily_backfill"]
 
@@ -167,3 +167,31 @@ def test_json_report_replaces_old_rows_and_can_be_one_file(spark, scratch):
     back = social.write_json_report(new.repartition(3), f"{scratch}/r", single_file=True)
     assert sorted(r.n for r in back.collect()) == [1, 2, 3, 4, 5]
     assert len(glob.glob(f"{scratch}/r/part-*")) == 1
+
+
+def test_next_marked_time_across_buckets(spark):
+    import random
+
+    from sluice.operators.ranking import next_marked_time
+    rng = random.Random(3)
+    # One hot group spans several buckets; times repeat so "strictly later" matters.
+    rows = [(i, "hot" if rng.random() < 0.8 else f"c{rng.randrange(4)}", rng.randrange(60), rng.random() < 0.3)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, g string, t long, m boolean")
+    got = {r.id: r.next_us for r in next_marked_time(df, "g", "t", "m", buckets=5).collect()}
+    for i, g, t, _ in rows:
+        later = [t2 for _, g2, t2, m2 in rows if g2 == g and m2 and t2 > t]
+        assert got[i] == (min(later) if later else None)
+
+
+def test_reply_latency_small_case(spark):
+    def post(i, author, conv, ts):
+        return (author, conv, ts, i, None, (0, 0, 0, 0), "x")
+    pages = spark.createDataFrame([("2026-01-01", "q", 1, [
+        post("1", "A", "c", "2026-01-01T10:00:00.000Z"), post("2", "A", "c", "2026-01-01T10:00:10.000Z"),
+        post("3", "B", "c", "2026-01-01T10:00:10.000Z"), post("4", "B", "c", "2026-01-01T10:01:00.000Z"),
+        post("5", "A", "d", "2026-01-02T09:00:00.000Z"), post("1", "A", "c", "2026-01-01T10:00:00.000Z")],
+        {"users": []}, {"next_token": None})], BRONZE)
+    got = {r.created_date.isoformat(): tuple(r)[1:] for r in
+           social.account_reply_latency(social.silver_posts(pages), "A").collect()}
+    assert got == {"2026-01-01": (2, 2, 30.0, 50.0), "2026-01-02": (1, 0, None, None)}
