@@ -83,3 +83,24 @@ def test_positional_names_tolerate_length_mismatch(spark, scratch):
     open(f"{scratch}/t.csv", "w").write("1;2.5;x\n3;4.0;y\n")
     df = read_positional(spark, f"{scratch}/t.csv", ["a", "b"], infer_types=True)
     assert df.columns == ["a", "b", "_c2"] and df.schema["a"].dataType.typeName() == "integer"
+
+
+def test_zip_lines_survive_tiny_batches(spark, scratch):
+    with zipfile.ZipFile(f"{scratch}/a.zip", "w") as z:
+        z.writestr("m1.txt", "".join(f"line {i}\n" for i in range(25)))
+        z.writestr("dir/", "")
+        z.writestr("m2.txt", "")
+    rows = read_zip_lines(spark, scratch, batch_rows=4).collect()
+    assert sorted(r.line for r in rows) == sorted(f"line {i}" for i in range(25))
+    assert {r.member for r in rows} == {"m1.txt"}
+
+
+def test_widen_map_with_given_keys(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.operators.columns import widen_map
+    df = spark.createDataFrame([(1, {"a": "x"}), (2, {"b": "y"}), (3, None)], "id int, m map<string,string>")
+    wide = widen_map(df, "m", ["a", "c"], prefix="f_")
+    assert wide.columns == ["id", "f_a", "f_c"]
+    assert sorted(tuple(r) for r in wide.orderBy(F.col("id")).collect()) == [(1, "x", None), (2, None, None),
+                                                                            (3, None, None)]
