@@ -195,3 +195,14 @@ def test_reply_latency_small_case(spark):
     got = {r.created_date.isoformat(): tuple(r)[1:] for r in
            social.account_reply_latency(social.silver_posts(pages), "A").collect()}
     assert got == {"2026-01-01": (2, 2, 30.0, 50.0), "2026-01-02": (1, 0, None, None)}
+
+
+def test_count_once_never_exceeds_default(spark, sf001):
+    posts = social.silver_posts(spark.read.parquet(f"{sf001}/search_pages.parquet"))
+    default = {r.created_date: r for r in social.daily_interaction(posts).collect()}
+    once = {r.created_date: r for r in social.daily_interaction(posts, count_once=True).collect()}
+    assert default.keys() == once.keys()
+    for day, a in default.items():
+        b = once[day]
+        assert (a.n_tweets, a.n_conversation, a.weekday) == (b.n_tweets, b.n_conversation, b.weekday)
+        assert b.account_conversation <= a.account_conversation and b.account_reply <= a.account_reply
