@@ -206,3 +206,15 @@ def test_count_once_never_exceeds_default(spark, sf001):
         b = once[day]
         assert (a.n_tweets, a.n_conversation, a.weekday) == (b.n_tweets, b.n_conversation, b.weekday)
         assert b.account_conversation <= a.account_conversation and b.account_reply <= a.account_reply
+
+
+def test_extract_run_check_small_case(spark):
+    ts = "2026-01-01T10:00:00.000Z"
+    post = ("9", "A", "c", None, ts, (1, 0, 0, 0))
+    pages = _pages(spark, [
+        _page("2026-01-01", 1, [post, ("8", "A", "c", None, ts, None)], token="t1"),
+        _page("2026-01-01", 2, [post], token=""),
+        _page("2026-01-02", 1, None, token="t9"),
+    ])
+    got = {r.extract_date.isoformat(): tuple(r)[1:] for r in social.extract_run_check(pages).collect()}
+    assert got == {"2026-01-01": (2, 0, 1, True, 1), "2026-01-02": (1, 1, 0, False, 0)}
