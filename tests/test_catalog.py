@@ -119,3 +119,11 @@ def test_batch_size_never_changes_the_rows(spark, sf0001):
     for other in stored[1:]:
         assert stored[0].exceptAll(other).count() == 0 and other.exceptAll(stored[0]).count() == 0
     assert stored[0].count() == invoices.count()
+
+
+def test_headerless_staging_round_trip(spark, sf001, scratch):
+    invoices = spark.read.parquet(f"{sf001}/invoices.parquet")
+    lines = catalog.csv_headerless_sink_job(spark, sf001, f"{scratch}/staging")
+    assert lines.count() == invoices.count()
+    back = spark.read.schema(invoices.schema).option("dateFormat", "yyyy-MM-dd").csv(f"{scratch}/staging")
+    assert back.exceptAll(invoices).count() == 0 and invoices.exceptAll(back).count() == 0
