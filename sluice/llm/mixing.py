@@ -53,6 +53,10 @@ def source_targets(totals: DataFrame, budget: float = 1.0, weights: Sequence[flo
         "source", "source_size", "target")
 
 
+def _words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def _leading(levels: int) -> Column:
     """The first bits of a document's hash, as a number: its bucket after ``levels`` divisions."""
     return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * levels) if levels else F.lit(0).cast("long")
@@ -82,12 +86,12 @@ def mix_sources(docs: DataFrame, budget: float = 1.0, weights: Sequence[float] =
                 max_repeats: float = MAX_REPEATS) -> DataFrame:
     """How often the mix repeats each row of ``docs`` (doc_id, text, source).
 
-    Returns doc_id, size (words), source_size, target, repeats and taken
+    Returns doc_id, source, size (words), source_size, target, repeats and taken
     (``size * repeats``). A NULL or empty text has size 0. Rows that repeat a
     doc_id and size are taken alike. Reruns agree.
     """
     rows = staged(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        "doc_id", "source", _words(F.col("text")).alias("size"))
         .withColumn("hash", F.xxhash64("doc_id", "size", F.lit("mix"))), "mixing")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -107,10 +111,21 @@ def mix_sources(docs: DataFrame, budget: float = 1.0, weights: Sequence[float] =
         taken = taken | ((F.col("size") <= F.col(limit)) & (_leading(LEVELS) < F.col(prefix)))
     repeats = F.col("passes") + taken.cast("long")
     return (rows.join(sources, same).withColumn("repeats", repeats)
-            .select("doc_id", "size", "source_size", "target", "repeats",
+            .select("doc_id", "source", "size", "source_size", "target", "repeats",
                     (F.col("size") * F.col("repeats")).alias("taken")))
 
 
+def repeated(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as often as the mix takes it."""
+    times = (mix_sources(docs).where("repeats > 0").groupBy("doc_id", "source", "size").agg(F.max("repeats").alias("repeats"))
+             .withColumnsRenamed({"doc_id": "id", "source": "of"}))
+    rows = docs.select(F.struct("*").alias("row"), _words(F.col("text")).alias("words"))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("of"))
+            & (F.col("words") == F.col("size")))
+    return (rows.join(times, same).withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), "repeats")))
+            .select("row.*"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of all documents with as many words as the corpus has."""
     return mix_sources(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")

@@ -26,13 +26,17 @@ from sluice.llm.exchange import answers, groups, in_parts, pack, read_answers, u
 ANCHOR_PIECES = 2000
 # Windows in a piece at most, so that long runs of one unit are cut up.
 PIECE_WINDOWS = 4096
+# Bytes of text whose windows are hashed at a time; small enough for a processor's cache.
+HASHED_BYTES = 1 << 15
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 # Answers for anchors whose pieces differ; other answers are doc_ids.
 MANY, FEW = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
 
 
 @dataclass(frozen=True)
 class Units:
-    """What a window is made of. ``kmer`` is a power of two below ``length``."""
+    """What a window is made of. ``kmer`` is at most half of ``length``."""
 
     words: bool
     length: int = 50
@@ -44,26 +48,50 @@ class Units:
             starts, ends, firsts = word_bounds(data, offsets)
             return range_hashes(data, starts, ends), starts, ends, firsts
         places = np.arange(len(data))
-        return data.astype(np.uint64), places, places + 1, offsets
+        return BYTE_VALUES[data], places, places + 1, offsets
+
+
+_SPACE: dict[str, np.ndarray] = {}
+
+
+def _space(name: str, n: int) -> np.ndarray:
+    """A working array that is used again for each block; new memory costs more than the arithmetic."""
+    if name not in _SPACE or len(_SPACE[name]) < n:
+        _SPACE[name] = np.empty(max(n, HASHED_BYTES), np.uint64)
+    return _SPACE[name][:n]
 
 
 def _windows(values: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor and hash of the window that starts at each unit, as far as windows go."""
-    wide, size, anchors = values, 1, None
+    """Anchor and hash of the window that starts at each unit, as far as windows go.
+
+    Hashes are polynomials in BASE modulo 2**64, made for twice as many units at each step. The
+    anchors stay valid until the next call.
+    """
+    def joined(a: np.ndarray, distance: int, factor: int, out: np.ndarray) -> np.ndarray:
+        out = out[:len(a) - distance]
+        np.multiply(a[:len(out)], np.uint64(factor), out=out)
+        np.add(out, a[distance:], out=out)
+        return out
+
+    n = len(values)
+    wide, spare, size = values, ["a", "b"], 1
     while 2 * size <= units.length:
-        wide = wide[:-size] * np.uint64(0x9E3779B97F4A7C15) + wide[size:]
-        wide ^= wide >> np.uint64(29)
-        wide *= np.uint64(0xBF58476D1CE4E5B9)
-        size *= 2
-        if size == units.kmer:
-            anchors = mix(wide)
-    rest = units.length - size
-    whole = mix(wide[:len(wide) - rest] * np.uint64(0x94D049BB133111EB) + wide[rest:])
-    span, covered = units.length - units.kmer + 1, 1
-    while 2 * covered <= span:
-        anchors = np.minimum(anchors[:-covered], anchors[covered:])
-        covered *= 2
-    return np.minimum(anchors[:len(anchors) - (span - covered)], anchors[span - covered:]), whole
+        if size <= units.kmer < 2 * size:
+            anchors = joined(wide, units.kmer - size, 0xBF58476D1CE4E5B9, _space("c", n))
+            turned = _space("d", len(anchors))
+            for _turn in range(2):
+                np.right_shift(anchors, np.uint64(32), out=turned)
+                np.bitwise_xor(anchors, turned, out=anchors)
+                np.multiply(anchors, np.uint64(0xD6E8FEB86659FD93), out=anchors)
+        wide = joined(wide, size, pow(BASE, size, 1 << 64), _space(spare[0], n))
+        spare, size = spare[::-1], 2 * size
+    whole = joined(wide, units.length - size, 0x94D049BB133111EB, np.empty(n, np.uint64))
+    span, covered, target = units.length - units.kmer + 1, 1, "d"
+    while covered < span:
+        step = min(covered, span - covered)
+        anchors = np.minimum(anchors[:-step], anchors[step:], out=_space(target, len(anchors) - step))
+        covered, target = covered + step, "c" if target == "d" else "d"
+    return anchors, whole
 
 
 @dataclass
@@ -112,19 +140,35 @@ def _pieces(values: np.ndarray, firsts: np.ndarray, units: Units) -> tuple[Piece
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, Units], np.ndarray]
 
 
-def _blocks(table: pa.Table, units: Units):
-    """Each block of a part: its documents' ids, bytes, offsets and units, its pieces and its window hashes."""
+@dataclass
+class _Block:
+    """Rows of a part with their text as units, its pieces and its window hashes."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    firsts: np.ndarray
+    pieces: Pieces
+    whole: np.ndarray
+
+
+def _blocks(table: pa.Table, units: Units) -> list[_Block]:
+    out = []
     for batch in table.to_batches():
         ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
-        for first, last, data, offsets in text_blocks(batch):
+        for first, last, data, offsets in text_blocks(batch, limit=HASHED_BYTES):
             values, starts, ends, firsts = units.bounds(data, offsets)
-            yield batch.slice(first, last - first), ids[first:last], data, offsets, starts, ends, firsts, *_pieces(
-                values, firsts, units)
+            out.append(_Block(batch.slice(first, last - first), ids[first:last], data, offsets, starts, ends, firsts,
+                              *_pieces(values, firsts, units)))
+    return out
 
 
-def _anchors(table: pa.Table, units: Units) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct anchors of a part, each with one of its contents, how many there are, and the smallest document."""
-    found = [(p.anchor, p.content, ids[p.doc]) for _b, ids, _d, _o, _s, _e, _f, p, _w in _blocks(table, units)]
+    found = [(b.pieces.anchor, b.pieces.content, b.ids[b.pieces.doc]) for b in blocks]
     if not found:
         return np.zeros(0, np.uint64), np.zeros((0, 3), np.int64)
     anchor, content, doc = (np.concatenate(x) for x in zip(*found))
@@ -175,15 +219,23 @@ def _disputed(pieces: Pieces, whole: np.ndarray, said: np.ndarray, shards: int):
             np.concatenate([pieces.doc[few], np.repeat(pieces.doc[many], size)]))
 
 
-def _sent(table: pa.Table, replies: np.ndarray, units: Units, shards: int, texts: bool):
+def _answered(blocks: list[_Block], replies: np.ndarray) -> list[np.ndarray]:
+    """The answer for each piece of each block."""
+    anchors = np.concatenate([np.zeros(0, np.uint64), *[b.pieces.anchor for b in blocks]])
+    order = np.argsort(anchors)
+    said = np.empty(len(anchors), np.int64)
+    said[order] = replies[groups(anchors[order])[1]]
+    return np.split(said, np.cumsum([len(b.pieces.anchor) for b in blocks])[:-1])
+
+
+def _sent(blocks: list[_Block], said: list[np.ndarray], units: Units, shards: int, texts: bool):
     """The items of a part, and their documents and texts if wanted."""
-    anchors = _anchors(table, units)[0]
     found, cut = [], []
-    for number, (_b, ids, data, _o, starts, ends, _f, pieces, whole) in enumerate(_blocks(table, units)):
-        key, shard, first, size, doc = _disputed(pieces, whole, replies[np.searchsorted(anchors, pieces.anchor)], shards)
-        found.append((key, shard, size, ids[doc], np.full(len(key), number), np.arange(len(key))))
+    for number, (block, answer) in enumerate(zip(blocks, said)):
+        key, shard, first, size, doc = _disputed(block.pieces, block.whole, answer, shards)
+        found.append((key, shard, size, block.ids[doc], np.full(len(key), number), np.arange(len(key))))
         if texts:
-            cut.append((data, starts[first], ends[first + size + units.length - 2]) if len(key) else None)
+            cut.append((block.data, block.starts[first], block.ends[first + size + units.length - 2]) if len(key) else None)
     if not found:
         return _Sent(*[np.zeros(0, np.int64)] * 3), np.zeros(0, np.int64), []
     key, shard, size, doc, block, place = (np.concatenate(x) for x in zip(*found))
@@ -206,10 +258,11 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     """
     shards = 3 * parallelism(docs.sparkSession)
     parts = in_parts(docs)
-    said = staged(answers(parts, lambda table: _anchors(table, units), _settle), "anchors")
+    said = staged(answers(parts, lambda table: _anchors(_blocks(table, units)), _settle), "anchors")
 
     def send(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        items, docs_of, cut = _sent(texts, read_answers(replies), units, shards, texts=True)
+        blocks = _blocks(texts, units)
+        items, docs_of, cut = _sent(blocks, _answered(blocks, read_answers(replies)), units, shards, texts=True)
         starts, _group = groups(items.shard)
         rows = []
         for a, z in zip(starts.tolist(), [*starts[1:].tolist(), len(items.shard)] if len(starts) else []):
@@ -245,15 +298,14 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
                          "answers": pa.array([pack(x) for x in np.split(every, cuts)], pa.binary())})
 
     def remove(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        first = replies.filter(pa.compute.equal(replies["kind"], 0))
         least = read_answers(replies.filter(pa.compute.equal(replies["kind"], 1)))
-        replied = read_answers(first)
-        items = _sent(texts, replied, units, shards, texts=False)[0]
-        anchors = _anchors(texts, units)[0]
+        blocks = _blocks(texts, units)
+        answers_of = _answered(blocks, read_answers(replies.filter(pa.compute.equal(replies["kind"], 0))))
+        items = _sent(blocks, answers_of, units, shards, texts=False)[0]
         out = []
-        for batch, ids, data, offsets, starts, ends, firsts, pieces, whole in _blocks(texts, units):
-            answer = replied[np.searchsorted(anchors, pieces.anchor)]
-            gone = np.zeros(firsts[-1] + 1, np.int32)
+        for block, answer in zip(blocks, answers_of):
+            pieces, ids = block.pieces, block.ids
+            gone = np.zeros(block.firsts[-1] + 1, np.int32)
 
             def cover(window: np.ndarray, size: np.ndarray) -> None:
                 np.add.at(gone, window, 1)
@@ -261,13 +313,13 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
 
             plain = (answer > FEW) & (answer < ids[pieces.doc])
             cover(pieces.first[plain], pieces.size[plain])
-            key, shard, window, size, doc = _disputed(pieces, whole, answer, shards)
+            key, shard, window, size, doc = _disputed(pieces, block.whole, answer, shards)
             if len(key):
                 within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 covered = least[np.repeat(items.places(shard, key), size) + within] < np.repeat(ids[doc], size)
                 window = (np.repeat(window, size) + within)[covered]
                 cover(window, np.ones(len(window), np.int64))
-            out.append(_kept(batch, data, offsets, firsts, np.cumsum(gone[:-1]) > 0, units))
+            out.append(_kept(block, np.cumsum(gone[:-1]) > 0, units))
         return pa.Table.from_batches(out, schema=result)
 
     items_schema = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("docs", pa.binary()), ("sizes", pa.binary()),
@@ -283,9 +335,9 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
         remove, "doc_id long, n_units long, spans array<struct<first: long, end: long>>, kept binary")
 
 
-def _kept(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, firsts: np.ndarray, gone: np.ndarray,
-          units: Units) -> pa.RecordBatch:
+def _kept(block: _Block, gone: np.ndarray, units: Units) -> pa.RecordBatch:
     """The result rows of a block whose removed units are marked in ``gone``."""
+    data, offsets, firsts = block.data, block.offsets, block.firsts
     edges = np.zeros(len(gone) + 1, bool)
     edges[firsts] = True
     opens = np.flatnonzero(gone & (edges[:-1] | ~np.concatenate([[False], gone[:-1]])))
@@ -303,7 +355,7 @@ def _kept(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, firsts:
     else:
         kept = [data[a:z][~gone[a:z]].tobytes() if gone[a:z].any() else raw[a:z]
                 for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    return pa.record_batch([batch.column("doc_id"), np.diff(firsts).astype(np.int64), spans, pa.array(kept, pa.binary())],
+    return pa.record_batch([block.rows.column("doc_id"), np.diff(firsts).astype(np.int64), spans, pa.array(kept, pa.binary())],
                            names=["doc_id", "n_units", "spans", "kept"])
 
 
