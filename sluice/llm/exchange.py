@@ -20,6 +20,8 @@ from sluice.llm.common import parallelism
 
 # Parts per shuffle partition: several even out their sizes.
 PARTS_PER_TASK = 3
+# Buckets per shuffle partition: a task holds the keys of one bucket at a time.
+BUCKETS_PER_TASK = 4
 
 
 def in_parts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -57,7 +59,7 @@ def answers(parts: DataFrame, question: Question, answer: Answer) -> DataFrame:
     with their value rows, and returns one integer for each of them. ``distinct`` counts the keys of a
     bucket with a positive answer and ``total`` adds up these answers, both on one row of the bucket.
     """
-    buckets = parallelism(parts.sparkSession)
+    buckets = BUCKETS_PER_TASK * parallelism(parts.sparkSession)
     width = -(-(1 << 64) // buckets)
 
     def ask(table: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ an index over their text finds for every window the smallest doc_id that has it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -155,18 +155,16 @@ class _Block:
     whole: np.ndarray
 
 
-def _blocks(table: pa.Table, units: Units) -> list[_Block]:
-    out = []
+def _blocks(table: pa.Table, units: Units) -> Iterator[_Block]:
     for batch in table.to_batches():
         ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
         for first, last, data, offsets in text_blocks(batch, limit=HASHED_BYTES):
             values, starts, ends, firsts = units.bounds(data, offsets)
-            out.append(_Block(batch.slice(first, last - first), ids[first:last], data, offsets, starts, ends, firsts,
-                              *_pieces(values, firsts, units)))
-    return out
+            yield _Block(batch.slice(first, last - first), ids[first:last], data, offsets, starts, ends, firsts,
+                         *_pieces(values, firsts, units))
 
 
-def _anchors(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(blocks: Iterator[_Block]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct anchors of a part, each with one of its contents, how many there are, and the smallest document."""
     found = [(b.pieces.anchor, b.pieces.content, b.ids[b.pieces.doc]) for b in blocks]
     if not found:
@@ -261,7 +259,7 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     said = staged(answers(parts, lambda table: _anchors(_blocks(table, units)), _settle), "anchors")
 
     def send(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        blocks = _blocks(texts, units)
+        blocks = list(_blocks(texts, units))
         items, docs_of, cut = _sent(blocks, _answered(blocks, read_answers(replies)), units, shards, texts=True)
         starts, _group = groups(items.shard)
         rows = []
@@ -299,7 +297,7 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
 
     def remove(texts: pa.Table, replies: pa.Table) -> pa.Table:
         least = read_answers(replies.filter(pa.compute.equal(replies["kind"], 1)))
-        blocks = _blocks(texts, units)
+        blocks = list(_blocks(texts, units))
         answers_of = _answered(blocks, read_answers(replies.filter(pa.compute.equal(replies["kind"], 0))))
         items = _sent(blocks, answers_of, units, shards, texts=False)[0]
         out = []
