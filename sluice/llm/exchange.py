@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from sluice.llm.common import parallelism
 
 # Parts per shuffle partition: several even out their sizes.
-PARTS_PER_TASK = 3
+PARTS_PER_TASK = 2
 # Buckets per shuffle partition: a task holds the keys of one bucket at a time.
-BUCKETS_PER_TASK = 4
+BUCKETS_PER_TASK = 2
 
 
 def in_parts(docs: DataFrame, *more: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.common import mix, parallelism, range_hashes, staged, text_blocks, word_bounds
-from sluice.llm.exchange import answers, groups, in_parts, pack, read_answers, unpack
+from sluice.llm.exchange import BUCKETS_PER_TASK, answers, groups, in_parts, pack, read_answers, unpack
 
 # Pieces of one anchor that a shard compares at most; with more, single windows are sent by their own hash.
 ANCHOR_PIECES = 2000
@@ -254,7 +254,7 @@ def find_repeats(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     rest as UTF-8: words joined by one space, or bytes as they stand). A NULL text has no units. Rows
     that repeat a doc_id don't count as each other's repeats; a NULL doc_id comes after all others.
     """
-    shards = 3 * parallelism(docs.sparkSession)
+    shards = BUCKETS_PER_TASK * parallelism(docs.sparkSession)
     parts = in_parts(docs)
     said = staged(answers(parts, lambda table: _anchors(_blocks(table, units)), _settle), "anchors")
 
