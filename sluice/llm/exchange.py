@@ -78,9 +78,13 @@ def answers(parts: DataFrame, question: Question, answer: Answer) -> DataFrame:
         keys = np.concatenate(keys)
         values = np.concatenate([unpack(x.as_py()) for x in table["values"]]).reshape(len(keys), -1)
         order = np.argsort(keys, kind="stable")
-        said, ordered = np.empty(len(keys), np.int64), answer(keys[order], values[order])
+        # The unsorted arrays are let go before the answers are worked out.
+        keys, values = keys[order], values[order]
+        ordered = answer(keys, values)
+        positive = ordered[groups(keys)[0]]
+        del keys, values
+        said = np.empty(len(order), np.int64)
         said[order] = ordered
-        positive = ordered[groups(keys[order])[0]]
         positive = positive[positive > 0]
         others = [0] * (len(sizes) - 1)
         return pa.table({"part": table["part"], "bucket": table["bucket"],
