@@ -12,6 +12,8 @@ EXACT = "decimal(38,6)"
 COUNT_PATTERN = r"^[0-9]+(\.[0-9]*)?$"
 # A signed decimal number: optional sign, digits with an optional fraction.
 SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same with a comma or a point, an optional exponent, and blanks around it.
+DECIMAL_COMMA_PATTERN = r"^\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def is_count_text(c: Column) -> Column:
@@ -38,9 +40,8 @@ def nonnegative_or_zero(c: Column) -> Column:
 
 
 def decimal_comma(c: Column) -> Column:
-    """'1000,50' → 1000.5; thousands separators, other text and 'NaN' give NULL."""
-    value = F.translate(c, ",", ".").try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """'1000,50' → 1000.5; thousands separators, type suffixes ('12d'), 'Infinity' and other text give NULL."""
+    return F.when(c.rlike(DECIMAL_COMMA_PATTERN), F.translate(c, ",", ".").try_cast("double"))
 
 
 def truncated_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:

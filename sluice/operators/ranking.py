@@ -13,21 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.random import hash32
+from sluice.functions.random import hash60
 from sluice.session import cut_lineage
 
 
 # Rows one bucket should hold at most when the row count is known.
 ROWS_PER_BUCKET = 2_000_000
-# Upper limit on buckets; the table of bucket totals has one row per bucket.
-MAX_BUCKETS = 100_000
 
 
 def default_buckets(spark, rows: int | None = None) -> int:
     """Buckets for numbering: from the row count when known, else the session's shuffle parallelism."""
     parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = max(64, parallelism) if rows is None else max(64, -(-rows // ROWS_PER_BUCKET))
-    return min(wanted, MAX_BUCKETS)
+    return max(64, parallelism) if rows is None else max(64, -(-rows // ROWS_PER_BUCKET))
 
 
 def _bucket_offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
@@ -91,7 +88,7 @@ def with_hash_ordinals(df: DataFrame, key: str, name: str = "ordinal", buckets:
     shifted by the sizes of earlier buckets.  The numbering depends only on the
     keys, never on partitioning, so draws made against it are reproducible.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(hash32(salt, "bucket", F.col(key)), F.lit(buckets)))
+    bucketed = df.withColumn("_bucket", F.pmod(hash60(salt, "bucket", F.col(key)), F.lit(buckets)))
     return _running(bucketed, [F.col(key)], F.lit(1), name)
 
 
@@ -108,10 +105,12 @@ def next_marked_time(df: DataFrame, group: str, time_us: str, marked: str, name:
     ranged = cut_lineage(df.repartitionByRange(n_buckets, group, time_us)
                          .withColumn("_bucket", F.spark_partition_id()))
     mark_time = F.when(F.col(marked), F.col(time_us))
-    later = Window.partitionBy("_bucket", group).orderBy(time_us).rangeBetween(1, Window.unboundedFollowing)
+    # Later rows come first, so that the frame only grows and each row is added once.
+    later = (Window.partitionBy("_bucket", group).orderBy(-F.col(time_us))
+             .rangeBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.min(mark_time).over(later))
     firsts = ranged.groupBy("_bucket", group).agg(F.min(mark_time).alias("_first"))
-    following = Window.partitionBy(group).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    following = Window.partitionBy(group).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.withColumn("_carry", F.min("_first").over(following)).drop("_first")
     return (local.join(carry, ["_bucket", group], "left")
             .withColumn(name, F.coalesce("_local", "_carry"))

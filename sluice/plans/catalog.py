@@ -170,7 +170,7 @@ def table_restore(spark: SparkSession, table: str, root: str, snapshot_date: str
 # -------------------------------------------------------------- SQL surface
 
 RAND_NUM_SQL_BODY = ("CASE WHEN hi <= lo THEN lo ELSE lo + pmod(CAST(conv(substr(md5(concat('{seed}:rand_num:', "
-                     "CAST(k AS STRING))), 1, 8), 16, 10) AS BIGINT), hi - lo) END")
+                     "CAST(k AS STRING))), 1, 15), 16, 10) AS BIGINT), hi - lo) END")
 
 
 def define_rand_num(spark: SparkSession, seed: int = 42, name: str = "rand_num") -> None:
@@ -206,7 +206,9 @@ def parameterized_sql_job(spark: SparkSession, data_dir: str, table: str = "invo
                           columns: tuple[str, ...] = ("numero", "imposto"), filter_column: str = "matricula",
                           value: str | None = None) -> DataFrame:
     """Chosen columns of rows matching a value, with table, columns and value bound."""
-    read_table(spark, data_dir, "invoices").createOrReplaceTempView("invoices")
+    if table not in LAKE_TABLES:
+        raise ValueError(f"no such table: {table!r}")
+    read_table(spark, data_dir, table).createOrReplaceTempView(table)
     if value is None:
         value = read_table(spark, data_dir, "sellers").agg(F.min("matricula")).first()[0]
     return parameterized_select(spark, table, list(columns), filter_column, value)
@@ -224,7 +226,7 @@ def csv_headerless_sink_job(spark: SparkSession, data_dir: str, out_dir: str | N
 # ------------------------------------------------- expected rows as DuckDB SQL
 
 SQL_FUNCTION_SQL = """
-SELECT numero, 1 + (('0x' || substr(md5('42:rand_num:' || CAST(numero AS VARCHAR)), 1, 8))::BIGINT) % 999 AS draw
+SELECT numero, 1 + (('0x' || substr(md5('42:rand_num:' || CAST(numero AS VARCHAR)), 1, 15))::BIGINT) % 999 AS draw
 FROM invoices"""
 
 PARAMETERIZED_SQL_SQL = """

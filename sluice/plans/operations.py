@@ -25,7 +25,7 @@ _IPV4 = re.compile(r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$", re.ASCII)
 
 def valid_ipv4(ip: str | None) -> bool:
     """Four dot-separated decimal numbers 0-255, no signs or blanks."""
-    m = _IPV4.match(ip or "")
+    m = _IPV4.fullmatch(ip or "")
     return bool(m) and all(int(part) <= 255 for part in m.groups())
 
 
@@ -112,7 +112,8 @@ def append_process_logs(top: DataFrame, root: str) -> None:
 
 
 def read_process_logs(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.text(root).select(F.col("name").cast("string"), F.col("value").alias("line"))
+    # A declared partition column keeps names such as '007' as they are.
+    return spark.read.schema("value string, name string").text(root).select("name", F.col("value").alias("line"))
 
 
 # ------------------------------------------------------------------- jobs

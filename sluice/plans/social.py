@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.functions.dates import iso_instant, run_day, text_date, weekday_name
-from sluice.sources.pages import read_bronze_json
+from sluice.sources.pages import PAGE, read_bronze_json
 
 ACCOUNT_ID = "1504000000000000001"
 ACCOUNT_USERNAME = "lumenacademia"
@@ -299,6 +299,12 @@ def run_backfill(spark: SparkSession, pages: DataFrame, root: str, start: str |
     day = F.to_date(F.col("extract_date").cast("string"))
     selected = pages.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     land_bronze(selected, f"{root}/bronze")
+    # Days landed earlier whose pages are gone now (a bounded list of dates).
+    landed = read_bronze_json(spark, f"{root}/bronze").select(F.col("extract_date").cast("date").alias("day")).distinct()
+    gone = (landed.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+            .join(selected.select(day.alias("day")).distinct(), "day", "left_anti"))
+    for row in gone.collect():
+        spark.createDataFrame([], PAGE).write.mode("overwrite").json(f"{root}/bronze/extract_date={row.day}")
     bronze = read_bronze_json(spark, f"{root}/bronze").where(
         F.col("extract_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     posts, users = silver_posts(bronze), silver_users(bronze)

@@ -29,13 +29,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "sluice", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "sluice", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Build or fetch a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -47,11 +48,13 @@ def build_session(master: str = "local[*]", app: str = "sluice", shuffle_partiti
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing a private folder is created once and recorded
-    in the session, so later calls in the same session agree.
+    Without the setting, a local session gets a private folder, recorded for later
+    calls; on a cluster that is an error, since executors could not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
         root = tempfile.mkdtemp(prefix="sluice-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

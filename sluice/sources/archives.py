@@ -64,7 +64,8 @@ def read_zip_lines(spark: SparkSession, path: str, glob: str = "*.zip", batch_ro
 
 def parse_delimited_lines(lines: DataFrame, schema: StructType, sep: str = ";") -> DataFrame:
     """Parse the ``line`` column with ``from_csv`` (JVM side) into the schema's columns, all kept."""
-    parsed = F.from_csv(F.col("line"), schema.simpleString(), {"sep": sep, "ignoreLeadingWhiteSpace": "false",
+    parsed = F.from_csv(F.col("line"), schema.simpleString(), {"sep": sep, "quote": '"', "escape": '"',
+                                                               "ignoreLeadingWhiteSpace": "false",
                                                                "ignoreTrailingWhiteSpace": "false"})
     others = [c for c in lines.columns if c != "line"]
     return lines.select(*others, parsed.alias("_r")).select(*others, "_r.*")

@@ -106,11 +106,15 @@ class PagedSearchReader(DataSourceReader):
             try:
                 page = get(partition, token)
             except FileNotFoundError:
+                if page_no > 1:
+                    raise
                 return
             yield _page_row(partition, page_no, page)
             token = (page.get("meta") or {}).get("next_token")
-            if not token or token in seen:
+            if not token:
                 return
+            if token in seen:
+                raise ValueError(f"page {page_no} of {partition} repeats the token {token!r}")
             seen.add(token)
             page_no += 1
 

@@ -12,7 +12,7 @@ LOG_SCHEMA = "file string, line string"
 
 
 def filter_ip_stream(spark: SparkSession, source: str, out: str, checkpoint: str, ip: str,
-                     files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Lines of '.log' files holding ``ip``, appended to Parquet files at ``out``.
 
     ``source`` holds Parquet files of (file, line) as they arrive.  The file
@@ -21,14 +21,17 @@ def filter_ip_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     """
     if not valid_ipv4(ip):
         raise ValueError(f"not an IPv4 address: {ip!r}")
-    lines = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.parquet(source)
     writer = (filter_ip(only_files(lines, ".log"), ip).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(out)
 
 
-def log_lines_stream(spark: SparkSession, folder: str, suffix: str = ".log", files_per_batch: int = 10):
+def log_lines_stream(spark: SparkSession, folder: str, suffix: str = ".log", files_per_batch: int | None = None0):
     """(file, line) for every line of text files landing in ``folder`` whose names end in ``suffix``."""
     lines = (spark.readStream.option("pathGlobFilter", f"*{suffix}")
              .option("maxFilesPerTrigger", files_per_batch).text(folder))

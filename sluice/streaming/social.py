@@ -10,10 +10,11 @@ from sluice.plans.social import ACCOUNT_ID, daily_engagement, silver_posts
 from sluice.sources.pages import PAGE
 
 
-def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int = 4) -> DataFrame:
+def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed pages (JSON lines under ``extract_date=`` folders) as they arrive."""
     schema = StructType([*PAGE.fields, StructField("extract_date", StringType())])
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).json(bronze_root)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).json(bronze_root)
 
 
 def _trigger(writer, available_now: bool):

@@ -46,11 +46,10 @@ def test_count_and_signed_parsing(spark, values):
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789,.n/d", max_size=10)), min_size=1, max_size=40))
 def test_decimal_comma(spark, values):
     def py(v):
-        # Spark reads text as a double the way Java does: an optional 'd' or 'f' suffix is allowed.
         if v is None:
             return None
         t = v.replace(",", ".")
-        m = re.fullmatch(r"([0-9]+\.?[0-9]*|\.[0-9]+)[dDfF]?", t)
+        m = re.fullmatch(r"([0-9]+\.?[0-9]*|\.[0-9]+)", t)
         return float(m.group(1)) if m else None
     got = _run(spark, values, decimal_comma)
     assert got == [py(v) for v in values]
