@@ -31,11 +31,12 @@ def filter_ip_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     return writer.start(out)
 
 
-def log_lines_stream(spark: SparkSession, folder: str, suffix: str = ".log", files_per_batch: int | None = None0):
+def log_lines_stream(spark: SparkSession, folder: str, suffix: str = ".log", files_per_batch: int | None = None):
     """(file, line) for every line of text files landing in ``folder`` whose names end in ``suffix``."""
-    lines = (spark.readStream.option("pathGlobFilter", f"*{suffix}")
-             .option("maxFilesPerTrigger", files_per_batch).text(folder))
-    return lines.select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+    reader = spark.readStream.option("pathGlobFilter", f"*{suffix}")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
 
 
 def filter_ip_text_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, ip: str,
