@@ -166,15 +166,16 @@ def company_summary(companies: DataFrame, establishments: DataFrame, partners: D
 def largest_chains(establishments: DataFrame, companies: DataFrame, k: int = 20) -> DataFrame:
     """The k companies with the most establishments, with their share of all establishments.
 
-    Counts are combined map-side, the top k is a distributed top-k, and only
-    those k rows are joined to the company names (a broadcast bounded by k).
+    Counts are combined map-side and the top k is a distributed top-k. The k keys are
+    broadcast to find their names, so the companies table is only scanned.
     """
     total = establishments.count()
     counts = establishments.groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("n_establishments"))
     order = [F.desc("n_establishments"), F.asc_nulls_last("cnpj_basico")]
     top = _ranked_top(counts, order, k)
-    names = companies.select("cnpj_basico", "razao_social_nome_empresarial")
-    return (F.broadcast(top).join(names, "cnpj_basico", "left")
+    names = companies.select("cnpj_basico", "razao_social_nome_empresarial").join(
+        F.broadcast(top.select("cnpj_basico")), "cnpj_basico")
+    return (top.join(F.broadcast(names), "cnpj_basico", "left")
             .select("rank", "cnpj_basico", "razao_social_nome_empresarial", "n_establishments",
                     (F.col("n_establishments") / F.lit(total)).alias("share")))
 

@@ -12,7 +12,7 @@ Transports (option ``transport``):
 * ``file``: pages stored as ``<root>/<query>/<yyyy-mm-dd>/<token>.json``, the
   first page under the token ``_first`` (used for replays and tests);
 * ``http``: ``GET <url>?query=..&start_time=..&end_time=..[&next_token=..]``
-  with an optional bearer token, returning the page as JSON.
+  with the wanted fields and an optional bearer token, returning the page as JSON.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ from sluice.session import ship_package
 from sluice.sources.pages import BRONZE
 
 FIRST_TOKEN = "_first"
+# What a request asks for: the fields of the bronze schema. Without them an API sends only ids and texts.
+WANTED_FIELDS = {
+    "tweet.fields": "author_id,conversation_id,created_at,id,in_reply_to_user_id,public_metrics,text",
+    "expansions": "author_id",
+    "user.fields": "created_at,id,name,username",
+}
 
 
 class SearchWindow(InputPartition):
@@ -46,7 +52,7 @@ def _file_get(root: str):
 
 def _http_get(url: str, bearer: str | None, timeout: float):
     def get(window: SearchWindow, token: str | None) -> dict:
-        params = {"query": window.query, "start_time": window.start, "end_time": window.end}
+        params = {"query": window.query, "start_time": window.start, "end_time": window.end, **WANTED_FIELDS}
         if token:
             params["next_token"] = token
         headers = {"Authorization": f"Bearer {bearer}"} if bearer else {}

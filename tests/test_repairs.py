@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import urllib.parse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from sluice.functions.html import parse
 from sluice.functions.numbers import decimal_comma
 from sluice.functions.random import uniform_int
 from sluice.operators.ranking import next_marked_time
-from sluice.plans import operations, sales, social
+from sluice.plans import listings, operations, registry, sales, social
+from sluice.sources import search_api
 from sluice.sources.archives import parse_delimited_lines
 from sluice.sources.pages import PAGE
 
@@ -72,3 +76,41 @@ def test_orphans_of_both_sales_tables(spark):
     loads = spark.createDataFrame([(7, 1, 2)], "lote long, numero_inicial long, numero_final long")
     found = sales.invoice_items_check(numbers(1, 2, 2), numbers(1, 1, 9), loads)
     assert {tuple(r) for r in found.collect()} == {(7, 2, "no_items", 2), (None, 9, "no_invoice", 1)}
+
+
+def test_search_requests_name_the_wanted_fields(monkeypatch):
+    asked = []
+    monkeypatch.setattr(search_api.urllib.request, "urlopen",
+                        lambda request, timeout: asked.append(request.full_url) or io.BytesIO(b'{"meta": {}}'))
+    window = search_api.SearchWindow("a b", "2026-03-01", "2026-03-01T09:00:00Z", "2026-03-02T09:00:00Z")
+    assert search_api._http_get("http://example.invalid/search", None, 1.0)(window, "t1") == {"meta": {}}
+    sent = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(asked[0]).query))
+    assert sent["query"] == "a b" and sent["next_token"] == "t1" and sent["expansions"] == "author_id"
+    assert "public_metrics" in sent["tweet.fields"].split(",") and "username" in sent["user.fields"].split(",")
+
+
+def test_listing_is_crawled_from_its_entry_page(spark, scratch):
+    def get(url: str) -> bytes:
+        # A made-up listing of three pages, the last of which can't be fetched.
+        if url.endswith(".jpg"):
+            return url.encode()
+        n = url.rpartition("=")[2]
+        if n == "3":
+            raise OSError("gone")
+        return (f'<span class="info-pages">1 of 3</span><div class="well card"><img src="http://example.invalid/{n}.jpg">'
+                f'<p class="txt-name">car {n}</p></div>').encode()
+
+    found = listings.crawl_listing(spark, "http://example.invalid/list?page=1", scratch, get)
+    assert sorted((r.page_id, r.image_url[-5:]) for r in found.collect()) == [(1, "1.jpg"), (2, "2.jpg")]
+    images = spark.read.parquet(f"{scratch}/images").collect()
+    assert sorted(bytes(r.content) for r in images) == [b"http://example.invalid/1.jpg", b"http://example.invalid/2.jpg"]
+    failed = spark.read.parquet(f"{scratch}/pages").where("error IS NOT NULL").collect()
+    assert [(r.page_id, r.html) for r in failed] == [(3, None)]
+
+
+def test_largest_chains_without_a_name(spark):
+    places = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "cnpj_basico string")
+    names = spark.createDataFrame([("a", "A"), ("c", "C")], "cnpj_basico string, razao_social_nome_empresarial string")
+    found = registry.largest_chains(places, names, 2).collect()
+    assert [(r.cnpj_basico, r.razao_social_nome_empresarial, r.share) for r in sorted(found, key=lambda r: r["rank"])] == [
+        ("a", "A", 0.5), ("b", None, 0.25)]
