@@ -1,4 +1,4 @@
-"""Connected components of a table of links, in rounds of grouped minima."""
+"""Connected components of a table of links: groups hook onto smaller ones, and only links between groups stay."""
 
 from __future__ import annotations
 
@@ -8,34 +8,37 @@ from pyspark.sql import functions as F
 from sluice.llm.common import staged
 
 
-def _pointed_at_least(links: DataFrame, both_ways: bool) -> DataFrame:
-    """Each node's neighbours linked to the smallest of them instead.
+def _roots(parents: DataFrame) -> DataFrame:
+    """The last node on the way from each ``a`` over its parent ``b``; every turn doubles the steps taken."""
+    while True:
+        further = parents.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        parents = staged(parents.select("a", "b").join(further, "b", "left")
+                         .select("a", F.coalesce("next", "b").alias("b"), F.col("next").isNotNull().alias("moved")), "roots")
+        if parents.where("moved").isEmpty():
+            return parents.select("a", "b")
 
-    With ``both_ways`` only larger neighbours move, to the smallest node around; otherwise each
-    node and its smaller neighbours move to the smallest of these.
-    """
-    if both_ways:
-        links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = links.where(F.col("b") > F.col("a")) if both_ways else links
-    moved = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    if not both_ways:
-        moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
-    return moved.where("a <> b").distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
+
+def _between(links: DataFrame, group: DataFrame | None) -> DataFrame:
+    """``links`` as links from the larger to the smaller of two groups, without those inside a group."""
+    if group is not None:
+        for end in ("a", "b"):
+            links = (links.join(group.select(F.col("node").alias(end), F.col("component").alias("to")), end, "left")
+                     .withColumn(end, F.coalesce("to", end)).drop("to"))
+    return staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+
+
+def components(links: DataFrame, group: DataFrame | None = None) -> DataFrame:
     """``component``, the smallest node reachable, for each ``node`` of ``links`` (a, b) that isn't that node itself.
 
-    The links of a component shrink to a star in a number of rounds that grows with the logarithm of its size.
+    ``group`` has the result for earlier links, which then count too.
     """
-    links = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                   "links")
-    while True:
-        following = staged(_pointed_at_least(_pointed_at_least(links, True), False), "links")
-        sums = [t.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for t in (links, following)]
-        if sums[0] == sums[1]:
-            return following.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        links = following
+    links = _between(links, group)
+    while not links.isEmpty():
+        roots = _roots(links.groupBy("a").agg(F.min("b").alias("b")))
+        joined = roots.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        if group is not None:
+            moved = group.join(roots.withColumnRenamed("a", "component"), "component", "left")
+            joined = joined.unionByName(moved.select("node", F.coalesce("b", "component").alias("component")))
+        group = staged(joined, "components")
+        links = _between(links, group)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")) if group is None else group

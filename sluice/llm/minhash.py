@@ -2,15 +2,17 @@
 
 One hash of each five-word shingle serves all bins: its first bits choose the bin, and
 the smallest value in a bin is kept. Empty bins copy a full one that a hash sequence of their own chooses
-(optimal densification). Bands of bins name buckets. In a bucket every document is compared
-only with a centre, so candidate pairs grow with the documents and not with their square. The centre is the
-document whose buckets are largest, which of many edited copies tends to be the original.
-Buckets in which documents are left unlinked get another centre, until that finds no more links.
+(optimal densification). Bands of bins name buckets. Two bits of every bin make a sketch that goes into the buckets
+with each document. In a bucket, documents with similar sketches are joined by stars: a centre gets one edge to each
+group around it that it isn't joined with yet. So a bucket yields fewer candidate pairs than it has documents, and
+documents that share no more than a common passage yield none. Whole shingle sets confirm the candidates. Further turns start
+from the groups found so far, until one finds no more links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from sluice.llm.components import components
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+SKETCH_BYTES = BINS // 4
+# Documents of a bucket that are compared at a time. Larger buckets are cut in the order of their sketches.
+TOGETHER = 512
 _BIN = np.arange(BINS, dtype=np.uint64)
 
 
@@ -46,8 +51,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def bucket_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The BANDS buckets of a set of sorted shingle hashes."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of each of the BINS bins of a set of sorted shingle hashes."""
     shift = np.uint64(64 - BINS.bit_length() + 1)
     first = np.searchsorted(shingles, _BIN << shift)
     least = shingles[np.minimum(first, len(shingles) - 1)]
@@ -57,43 +62,124 @@ def bucket_hashes(shingles: np.ndarray) -> np.ndarray:
         attempt += 1
         source[empty] = (mix(_BIN[empty] + np.uint64(BINS * attempt)) % np.uint64(BINS)).astype(np.int64)
         empty = empty[~full[source[empty]]]
-    signature = least[source].reshape(BANDS, ROWS)
-    bucket = np.arange(BANDS, dtype=np.uint64)
+    return least[source]
+
+
+def bucket_hashes(signatures: np.ndarray) -> np.ndarray:
+    """The BANDS buckets of each signature."""
+    bands = signatures.reshape(-1, BANDS, ROWS)
+    bucket = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bands), 1))
     for i in range(ROWS):
-        bucket = mix(bucket + signature[:, i])
+        bucket = mix(bucket + bands[:, :, i])
     return bucket.view(np.int64)
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """Two bits of every bin of each signature, four bins a byte."""
+    bits = (mix(signatures) & np.uint64(3)).astype(np.uint8).reshape(-1, SKETCH_BYTES, 4)
+    return bits[:, :, 0] | bits[:, :, 1] << 2 | bits[:, :, 2] << 4 | bits[:, :, 3] << 6
+
+
 def _described(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, an id of the shingle set, and the buckets, for each row."""
+    """doc_id, n_shingles, an id of the shingle set, the buckets and the sketch, for each row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch):
                 sets = shingle_sets(data, offsets)
                 ids = [int(mix(np.array([s.sum() + np.uint64(len(s))]))[0].view(np.int64)) if len(s) else None for s in sets]
+                signatures = np.array([signature(s) if len(s) else _BIN for s in sets])
                 yield pa.record_batch([batch.column("doc_id").slice(first, last - first),
                                        pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                                       pa.array([bucket_hashes(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                                      names=["doc_id", "n_shingles", "same", "buckets"])
+                                       pa.array(list(bucket_hashes(signatures)), pa.list_(pa.int64())),
+                                       pa.array([s.tobytes() for s in sketches(signatures)], pa.binary())],
+                                      names=["doc_id", "n_shingles", "same", "buckets", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, same long, buckets array<long>")
+        describe, "doc_id long, n_shingles long, same long, buckets array<long>, sketch binary")
+
+
+def likenesses(sketch: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Estimated similarities between all rows of ``sketch`` (eight bytes a number); 0 where a link is out of the question.
+
+    That is where the set sizes differ too much, or the estimate lies four standard deviations below SIMILARITY.
+    """
+    differ = sketch[:, None] ^ sketch[None]
+    differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(2, dtype=np.int64)
+    like = 1 - differ / (0.75 * BINS)
+    small, large = np.minimum(size[:, None], size), np.maximum(size[:, None], size)
+    filled = BINS * -np.expm1(-small / BINS)
+    least = SIMILARITY - 4 * np.sqrt((SIMILARITY + 1 / 3) * (1 - SIMILARITY) / filled)
+    return np.where((like >= least) & (small >= SIMILARITY * large), np.maximum(like, 1e-3), 0)
+
+
+def stars(like: np.ndarray, group: np.ndarray, lone_first: bool = False) -> list[tuple[int, int]]:
+    """Edges that join what ``like`` connects across groups, the most similar first.
+
+    Documents with many neighbours are the first centres. With ``lone_first`` it is those with few, which so get
+    their likeliest partner.
+    """
+    group, edges = group.copy(), []
+    for level in (0.9, 0.8, 0.7, 1e-3):
+        close = like >= level
+        neighbours = close.sum(1)
+        for centre in np.argsort(neighbours if lone_first else -neighbours, kind="stable"):
+            around = np.flatnonzero(close[centre] & (group != group[centre]))
+            if len(around):
+                around = around[np.argsort(-like[centre, around], kind="stable")]
+                others, first = np.unique(group[around], return_index=True)
+                edges += [(centre, other) for other in around[first]]
+                group[np.isin(group, others)] = group[centre]
+        if (group == group[0]).all():
+            break
+    return edges
+
+
+def _candidates(nodes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, with their estimated likeness.
+
+    Rows are dealt in ranges of the bucket and a part of the sketch, so that many tasks share a large bucket and
+    similar documents still meet. Each turn and bucket takes another part.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            parts = [b for b in (rest, batch) if b is not None and len(b)]
+            if not parts:
+                continue
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            bucket, node, size, group = (rows.column(c).to_numpy() for c in ("bucket", "node", "size", "component"))
+            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+            edges = np.concatenate([[0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(rows)]])
+            if batch is not None:
+                rest, edges = rows.slice(edges[-2]), edges[:-1]
+                if len(rest) >= TOGETHER:
+                    edges, rest = np.append(edges, len(rows)), None
+            found = []
+            for k in np.flatnonzero(np.diff(edges) > 1):
+                for first in range(edges[k], edges[k + 1], TOGETHER):
+                    part = slice(first, min(first + TOGETHER, edges[k + 1]))
+                    if (group[part] != group[first]).any():
+                        like = likenesses(sketch[part], size[part])
+                        found += [(node[first + x], node[first + y], like[x, y]) for x, y in stars(like, group[part], turn > 0)]
+            if found:
+                a, b, like = zip(*found)
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like, pa.float64())],
+                                      names=["a", "b", "likeness"])
+
+    place = F.expr(f"substring(sketch, cast(pmod(bucket + {turn * 11}, {SKETCH_BYTES - 8}) as int) + 1, 8)")
+    rows = nodes.select("node", "size", "component", "sketch", F.explode("buckets").alias("bucket")).withColumn("place", place)
+    return (rows.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place", "node").drop("place")
+            .mapInArrow(pairs, "a long, b long, likeness double").groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, data, offsets in text_blocks(batch):
-                yield pa.record_batch([batch.column("doc_id").slice(first, last - first),
-                                       pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())],
-                                      names=["id", "shingles"])
-
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = [[s for _, _, data, offsets in text_blocks(batch, column) for s in shingle_sets(data, offsets)]
+                    for column in ("x", "y")]
             kept = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(*sets):
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
@@ -101,10 +187,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(sets, "id long, shingles binary"), "shingles")
-    return (pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"]), "minhash-texts")
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
 
@@ -116,40 +202,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked with none. Rows that repeat a doc_id get the same group; a NULL doc_id belongs to none.
     """
     described = staged(_described(docs), "minhash")
-    same = described.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.min_by("buckets", "doc_id").alias("buckets"),
-        F.max("n_shingles").alias("size"))
-    nodes = staged(same, "minhash-nodes")
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(members.join(shared, "bucket"), "minhash-buckets")
-    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    members = staged(members.join(weights, "node").select(
-        "bucket", "node", "size", "weight", F.col("node").alias("component")), "minhash-members")
-    links, group = None, nodes.select("node", F.col("node").alias("component"))
+    nodes = staged(described.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
+        F.min("doc_id").alias("node"), F.min_by(F.struct("buckets", "sketch"), "doc_id").alias("s"),
+        F.max("n_shingles").alias("size")).select("same", "node", "size", "s.*"), "minhash-nodes")
+    open_nodes, group, tried, turn = nodes.withColumn("component", F.col("node")), None, None, 0
     while True:
-        centre = members.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("node")).alias("node"), "size", "component")).alias("c"))
-        placed = members.join(centre, "bucket").withColumn("centre", -F.col("c.node")).where("node <> centre")
-        close = F.least("size", "c.size") >= SIMILARITY * F.greatest("size", "c.size")
-        pairs = staged(placed.where(close & (F.col("component") != F.col("c.component")))
-                       .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(),
-                       "minhash-pairs")
+        pairs = _candidates(open_nodes, turn)
+        if tried is None:
+            # A document without a candidate here has none later. Of the others, each is first held against its likeliest.
+            pairs = staged(pairs, "minhash-candidates")
+            open_nodes = staged(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node",
+                                           "left_semi"), "minhash-open")
+            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", -F.col("a"))).alias("a"))
+        else:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = staged(pairs.select("a", "b"), "minhash-pairs")
         found = staged(_confirmed(pairs, docs), "minhash-links")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        group = components(links)
-        # Each document but the centre stays, with its group, where a bucket holds more than one group.
-        left = (placed.select("bucket", "node", "size", "weight").join(group, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-        split = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        members = staged(left.join(split.select("bucket"), "bucket"), "minhash-members")
-        if members.isEmpty():
-            break
-    group = group.withColumnRenamed("component", "smallest")
-    return (described.join(nodes.select("same", "node"), "same", "left").join(group, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "node", "doc_id"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        group = components(found, group)
+        open_nodes = (open_nodes.drop("component").join(group, "node", "left")
+                      .withColumn("component", F.coalesce("component", "node")))
+        turn += 1
+    smallest = nodes.select("same", "node")
+    if group is not None:
+        smallest = smallest.join(group, "node", "left").select("same", F.coalesce("component", "node").alias("node"))
+    return (described.join(smallest, "same", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
                     .alias("component_id")))
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import (context_tree, decontamination, fingerprints, fm_index, minhash, mixing, quality, sharding,
+from sluice.llm import (components, context_tree, decontamination, fingerprints, fm_index, minhash, mixing, quality, sharding,
                         suffix_array, tokens)
 
 SCHEMA = "doc_id long, text string, source string, part int, size string"
@@ -77,6 +77,19 @@ def test_near_duplicates_match_brute_force(docs, rows, nothing):
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_components_follow_every_link(spark):
+    draw = random.Random(7)
+    links = [(i, i + 1) for i in range(20)] + [(draw.randint(30, 90), draw.randint(30, 90)) for _ in range(45)] + [(99, 100), (99, 100), (98, 99)]
+    group = {i: i for i in range(101)}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {k: low if g == high else g for k, g in group.items()}
+    table = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    for found in (components.components(table(links)), components.components(table(links[30:]), components.components(table(links[:30])))):
+        assert sorted(map(tuple, found.collect())) == [(k, g) for k, g in group.items() if k != g]
+    assert components.components(table([])).count() == 0
+
+
 def test_benchmark_items_are_found(spark, nothing):
     draw = random.Random(5)
     item = [f"w{draw.randint(0, 9999)}" for _ in range(40)]
