@@ -3,9 +3,10 @@
 A byte is decomposed into eight binary decisions. Each decision has a tree of
 contexts, the last 0 to DEPTH bytes; every node holds a Krichevsky-Trofimov
 estimate, and the weighting mixes the estimates of all depths by how well each has
-coded the training text. The counts come from all training documents. Contexts
-that hold less than MIN_SHARE of the training bytes are merged into the next shorter one, which
-bounds the model at DEPTH / MIN_SHARE nodes whatever the size of the corpus.
+coded the training text. The counts come from all training documents, and every context
+that occurs is kept. Contexts are dealt in ranges, latest byte first, so nearly every one has all its longer
+contexts in the same bucket; the few that reach over an edge are put together from all buckets. The documents get the
+costs of the bytes they hold from the buckets.
 
 Texts are read as lower-case words, each followed by a space or, after the last, by
 a line feed.
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import documents, lower_ascii, range_hashes, staged, text_blocks, word_bounds
-from sluice.llm.exchange import answers, groups, in_parts, with_answers
+from sluice.llm.common import documents, lower_ascii, parallelism, range_hashes, staged, text_blocks, word_bounds
+from sluice.llm.exchange import BUCKETS_PER_TASK, answers, asked, groups, in_parts, met, replies, with_answers
 
 DEPTH = 5
-MIN_SHARE = 2.0 ** -18
+# Costs travel as whole numbers of this fraction.
+UNIT = 2.0 ** -24
 # The key of the token that ends each document.
 END = np.uint64(0)
 SPACE, FEED = 0x20, 0x0A
@@ -61,33 +63,62 @@ def _coded(stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(own)
 
 
-def context_counts(docs: DataFrame) -> DataFrame:
-    """How often each byte follows each context of DEPTH bytes: key (context and byte as a number), n."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each coded byte of a block with the DEPTH bytes before it as a number, and where each document starts.
 
-        def merged(more: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            found, place = np.unique(np.concatenate(more), return_inverse=True)
-            return found, np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
-
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    The latest byte of the context is the highest, the coded byte the lowest.
+    """
+    stream, begins = byte_stream(data, offsets)
+    at = _coded(stream, begins)
+    wide = stream.astype(np.uint64)
+    key = wide[DEPTH:].copy()
+    for i in range(1, DEPTH + 1):
+        key |= wide[DEPTH - i:len(wide) - i] << np.uint64(8 * (DEPTH + 1 - i))
+    return key[at - DEPTH], np.searchsorted(at, begins)
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, with the sums of their counts."""
+    joined = np.concatenate([np.zeros(0, np.uint64), *keys])
+    order = np.argsort(joined)
+    joined = joined[order]
+    starts = groups(joined)[0]
+    sums = np.concatenate([np.zeros(0, np.int64), *counts])[order]
+    return joined[starts], np.add.reduceat(sums, starts) if len(starts) else sums
+
+
+def context_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a part, and how often each stands in its training documents."""
+    keys: list[np.ndarray] = []
+    counts: list[np.ndarray] = []
+    for batch in table.to_batches():
+        flags = batch.column("learned").to_numpy(zero_copy_only=False).astype(np.uint64)
+        for first, last, data, offsets in text_blocks(batch):
+            found, starts = _keys(data, offsets)
+            # The lowest bit tells training documents from the others, so that one sort serves both.
+            found = found << np.uint64(1) | np.repeat(flags[first:last], np.diff(starts))
+            found, times = np.unique(found, return_counts=True)
+            keys.append(found >> np.uint64(1))
+            counts.append(times * (found & np.uint64(1)).astype(np.int64))
+            if len(keys) == 16:
+                keys, counts = ([x] for x in _summed(keys, counts))
+    found, times = _summed(keys, counts)
+    return found, times[:, None]
+
+
+def context_edges(docs: DataFrame) -> np.ndarray:
+    """Inner edges of buckets with about as many keys each, from the contexts of one document in 64."""
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _first, _last, data, offsets in text_blocks(batch):
-                stream, begins = byte_stream(data, offsets)
-                at = _coded(stream, begins)
-                wide = stream.astype(np.int64)
-                key = wide[DEPTH:].copy()
-                for i in range(1, DEPTH + 1):
-                    key |= wide[DEPTH - i:len(wide) - i] << (8 * i)
-                waiting.append(np.unique(key[at - DEPTH], return_counts=True))
-                if len(waiting) == 16:
-                    keys, sums = merged([keys, *[w[0] for w in waiting]], [sums, *[w[1] for w in waiting]])
-                    waiting = []
-        keys, sums = merged([keys, *[w[0] for w in waiting]], [sums, *[w[1] for w in waiting]])
-        for first in range(0, len(keys), 100_000):
-            yield pa.record_batch([keys[first:first + 100_000], sums[first:first + 100_000]], names=["key", "n"])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                found = np.unique(_keys(data, offsets)[0]) >> np.uint64(8)
+                yield pa.record_batch([pa.array(found.astype(np.int64))], names=["context"])
+
+    buckets = BUCKETS_PER_TASK * parallelism(docs.sparkSession)
+    some = docs.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(64)) == 0).select("text")
+    edges = some.mapInArrow(contexts, "context long").agg(
+        F.percentile_approx("context", [b / buckets for b in range(1, buckets)], 10_000)).first()[0] if buckets > 1 else None
+    return np.unique(np.array(edges or [], np.uint64)) << np.uint64(8)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -105,111 +136,137 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Model:
-    """Tables with a row per node and a column per byte that training has seen.
+class Nodes:
+    """Decisions after contexts of one length, in ascending order of their numbers.
 
-    ``child`` has the node of a context that is one byte longer, or -1, and ``log10`` what a byte
-    costs. ``column`` maps bytes to columns; bytes never seen share that of byte 0.
+    A number has the decision (1 to 255, as in a heap) above the bytes of the context, the latest byte
+    first, so a number without its last byte is that of the next shorter context. ``deeper`` is the logarithm of
+    what the longer contexts make of the counts.
     """
 
-    column: np.ndarray
-    child: np.ndarray
-    log10: np.ndarray
+    number: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    deeper: np.ndarray
 
-    def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each document of a block."""
-        stream, begins = byte_stream(data, offsets)
-        at = _coded(stream, begins)
-        stream = self.column[stream]
-        node, known = np.zeros(len(at), np.int64), None
-        for i in range(1, DEPTH + 1):
-            following = self.child[node, stream[at - i]]
-            known = following >= 0 if known is None else known & (following >= 0)
-            node = np.where(known, following, node)
-        total = np.concatenate([[0.0], np.cumsum(self.log10[node, stream[at]], dtype=np.float64)])
-        return np.diff(total[np.searchsorted(at, begins)])
+    def weighted(self) -> np.ndarray:
+        """Logarithm of the even mix of the node's own estimate and that of the longer contexts."""
+        return np.logaddexp(_log_kt(self.zeros, self.ones), self.deeper) - np.log(2)
 
+    def find(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``number`` are among the nodes, and the places of those."""
+        at = np.searchsorted(self.number, number)
+        known = np.append(self.number, np.uint64(0))[at] == number
+        return known, at[known]
 
-def train(counts: DataFrame) -> Model:
-    """The model of a table of context counts.
 
-    Only the kept contexts come to the driver: at most 1 / MIN_SHARE of each length.
+def _levels(keys: np.ndarray, counts: np.ndarray, bit: int, shared: Nodes) -> tuple[list[Nodes], list[np.ndarray], np.ndarray]:
+    """The nodes of one bit's decisions, from the longest contexts to none.
+
+    Also the place of each node in the next level, and of each key in the first. Nodes that are ``shared``
+    with other buckets add nothing to the next shorter context.
     """
-    counts = staged(counts, "contexts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        key: Column = F.col("key").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-        context = F.shiftright("key", 8)
-        level = counts.select(key.alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
-        kept = (level.groupBy(context.alias("context")).agg(F.sum("n").alias("all"))
-                .where(F.col("all") >= F.lit(MIN_SHARE * total)).select("context"))
-        levels.append(level.withColumn("context", context).join(kept, "context").select("key", "n"))
-    rows = [level.toPandas() for level in levels]
-    nodes = [np.unique(r["key"].to_numpy(np.int64) >> 8) for r in rows]
-    nodes[0] = np.zeros(1, np.int64)
-    first = np.concatenate([[0], np.cumsum([len(n) for n in nodes])])
-    used = np.unique(np.append(rows[0]["key"].to_numpy(np.int64), 0))
-    column = np.zeros(256, np.uint8)
-    column[used] = np.arange(len(used))
-    seen = np.zeros((first[-1], len(used)))
-    child = np.full(seen.shape, -1, np.int32)
-    parent = np.zeros(first[-1], np.int64)
-    for depth, r in enumerate(rows):
-        key = r["key"].to_numpy(np.int64)
-        seen[first[depth] + np.searchsorted(nodes[depth], key >> 8), column[key & 255]] = r["n"]
-        if depth:
-            oldest = 8 * (depth - 1)
-            up = first[depth - 1] + np.searchsorted(nodes[depth - 1], nodes[depth] & ((1 << oldest) - 1))
-            parent[first[depth]:first[depth + 1]] = up
-            child[up, column[nodes[depth] >> oldest]] = np.arange(first[depth], first[depth + 1])
-    return Model(column, child, _costs(seen, used, parent, first))
-
-
-def _costs(seen: np.ndarray, used: np.ndarray, parent: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """log10 probability of each used byte after each context, from the counts of all nodes.
-
-    Nodes of one length stand together, from ``first[length]`` on.
+    context, byte = keys >> np.uint64(8), keys & np.uint64(255)
+    decision = (byte | np.uint64(256)) >> np.uint64(8 - bit)
+    number = decision << np.uint64(8 * DEPTH) | context
+    order = np.argsort(number, kind="stable")
+    starts, group = groups(number[order])
+    place = np.empty(len(keys), np.int64)
+    place[order] = group
+    one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+    zeros, ones = (np.bincount(place, counts * x, len(starts)) for x in (~one, one))
+    levels, up = [Nodes(number[order][starts], zeros, ones, np.zeros(len(starts)))], []
+    for depth in range(DEPTH, 0, -1):
+        last = levels[-1]
+        # The longest contexts have only their own estimate.
+        gives = _log_kt(last.zeros, last.ones) if depth == DEPTH else last.weighted()
+        if depth < DEPTH:
+            gives[shared.find(last.number)[0]] = 0
+        number = last.number >> np.uint64(8)
+        starts, group = groups(number)
+        levels.append(Nodes(number[starts], *(np.add.reduceat(x, starts) for x in (last.zeros, last.ones, gives))))
+        up.append(group)
+    return levels, up, place
+
+
+def _shared(edges: np.ndarray) -> Nodes:
+    """Nodes whose contexts may stand in several buckets, still without counts."""
+    contexts = [np.unique(np.append(edges >> np.uint64(8 * (DEPTH + 1 - depth)), np.uint64(0)) if depth else np.zeros(1, np.uint64))
+                for depth in range(DEPTH)]
+    decisions = np.arange(1, 256, dtype=np.uint64)
+    number = np.concatenate([(decisions[:, None] << np.uint64(8 * depth) | c).reshape(-1) for depth, c in enumerate(contexts)])
+    return Nodes(number, *np.zeros((3, len(number))))
+
+
+def train(questions: DataFrame, edges: np.ndarray) -> Nodes:
+    """What all buckets together know of the contexts that they share: at most DEPTH for each edge."""
+    def parts_of_shared(table: pa.Table) -> pa.Table:
+        shared = _shared(edges)
+        keys, values, _order, _sizes = met(table)
+        keys, counts = _summed([keys], [values[:, 0]])
+        out = []
+        for bit in range(8):
+            for nodes in _levels(keys, counts, bit, shared)[0][1:]:
+                own = shared.find(nodes.number)[0]
+                out.append(pa.table({"number": nodes.number[own].astype(np.int64), "zeros": nodes.zeros[own],
+                                     "ones": nodes.ones[own], "deeper": nodes.deeper[own]}))
+        return pa.concat_tables(out)
+
+    found = questions.groupBy("bucket").applyInArrow(
+        parts_of_shared, "number long, zeros double, ones double, deeper double").toPandas()
+    # Sorted by all columns, so that sums don't depend on the order of arrival.
+    found = found.sort_values(["number", "zeros", "ones", "deeper"]).groupby("number").sum()
+    number = found.index.to_numpy().astype(np.uint64)
+    nodes = Nodes(number, *(found[c].to_numpy(copy=True) for c in ("zeros", "ones", "deeper")))
+    for depth in range(DEPTH - 1, 0, -1):
+        level = slice(*np.searchsorted(number, np.array([1 << 8 * depth, 1 << 8 * (depth + 1)], np.uint64)))
+        own = Nodes(number[level], nodes.zeros[level], nodes.ones[level], nodes.deeper[level])
+        np.add.at(nodes.deeper, np.searchsorted(number, own.number >> np.uint64(8)), own.weighted())
+    return nodes
+
+
+def costs(keys: np.ndarray, counts: np.ndarray, shared: Nodes) -> np.ndarray:
+    """-log10 of the probability of each key's byte after its context, for the distinct keys of a bucket.
+
+    A decision that training never met after a context is estimated by the next shorter one.
     """
-    cost = np.zeros(seen.shape, np.float32)
-    merged = seen.copy()
-    np.subtract.at(merged, parent[1:], seen[1:])
+    cost = np.zeros(len(keys))
     for bit in range(8):
-        for prefix in range(1 << bit):
-            low, half = prefix << (8 - bit), 1 << (7 - bit)
-            a, m, z = np.searchsorted(used, [low, low + half, low + 2 * half])
-            if a < z:
-                one = _decision(seen[:, a:m].sum(axis=1), seen[:, m:z].sum(axis=1),
-                                merged[:, a:m].sum(axis=1), merged[:, m:z].sum(axis=1), parent, first)
-                cost[:, a:m] += np.log10(1 - one)[:, None]
-                cost[:, m:z] += np.log10(one)[:, None]
+        levels, up, place = _levels(keys, counts, bit, shared)
+        spent, weight, estimate = np.zeros(1), np.ones(1), np.full(1, 0.5)
+        for depth, nodes in enumerate(reversed(levels)):
+            above = up[DEPTH - depth] if depth else np.zeros(len(nodes.number), np.int64)
+            zeros, ones, deeper = nodes.zeros, nodes.ones, nodes.deeper
+            if depth < DEPTH:
+                known, at = shared.find(nodes.number)
+                zeros[known], ones[known], deeper[known] = shared.zeros[at], shared.ones[at], shared.deeper[at]
+            spent, weight = spent[above], weight[above]
+            one = (ones + 0.5) / (zeros + ones + 1)
+            estimate = np.where(zeros + ones > 0, spent + weight * one, estimate[above])
+            stay = 1 / (1 + np.exp(np.clip(deeper - _log_kt(zeros, ones), -700, 700)))
+            spent, weight = spent + weight * stay * one, weight * (1 - stay)
+        one = np.clip(estimate, 1e-12, 1 - 1e-12)[place]
+        cost -= np.log10(np.where(keys >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
     return cost
 
 
-def _decision(zeros: np.ndarray, ones: np.ndarray, merged_zeros: np.ndarray, merged_ones: np.ndarray,
-              parent: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Probability of a one at each node of one decision's context tree.
+def _places(keys: np.ndarray, wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` stands in ``keys``, by the ``table`` of _hashed; a binary search finds the displaced ones."""
+    at = table[_slots(wanted, table)]
+    other = np.flatnonzero(keys[at] != wanted)
+    at[other] = np.searchsorted(keys, wanted[other])
+    return at
 
-    ``merged_zeros`` and ``merged_ones`` count what no longer context of the tree holds. Nodes are
-    weighted from the longest contexts up, then mixed from the shortest down.
-    """
-    own, deeper = _log_kt(zeros, ones), _log_kt(merged_zeros, merged_ones)
-    stay = np.ones(len(own))
-    for depth in range(len(first) - 2, -1, -1):
-        level = slice(first[depth], first[depth + 1])
-        weighted = own[level]
-        if depth < len(first) - 2:
-            stay[level] = 1 / (1 + np.exp(np.clip(deeper[level] - own[level], -700, 700)))
-            weighted = np.logaddexp(own[level], deeper[level]) - np.log(2)
-        if depth:
-            np.add.at(deeper, parent[level], weighted)
-    one = (ones + 0.5) / (zeros + ones + 1)
-    spent, weight = np.zeros(len(one)), np.ones(len(one))
-    for depth in range(1, len(first) - 1):
-        level, up = slice(first[depth], first[depth + 1]), parent[first[depth]:first[depth + 1]]
-        spent[level] = spent[up] + weight[up] * stay[up] * one[up]
-        weight[level] = weight[up] * (1 - stay[up])
-    return np.clip(spent + weight * one, 1e-12, 1 - 1e-12)
+
+def _slots(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - len(table).bit_length())
+
+
+def _hashed(keys: np.ndarray) -> np.ndarray:
+    """A table from hashes to places in ``keys``, where one key of each hash has its place."""
+    table = np.zeros(1 << (8 * len(keys) + 1).bit_length(), np.int32)
+    table[_slots(keys, table)] = np.arange(len(keys))
+    return table
 
 
 def _token_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +284,6 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     weighting). A NULL or empty text has only its end. Rows with a NULL doc_id are held out.
     """
     learned = ~F.coalesce(held_out, F.lit(True))
-    model = docs.sparkSession.sparkContext.broadcast(train(context_counts(docs.where(learned))))
 
     def vocabulary(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The distinct tokens of a part, and how often each stands in its training documents."""
@@ -246,27 +302,42 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         starts, group = groups(keys)
         return np.add.reduceat(counts[:, 0], starts)[group]
 
+    def in_model(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        starts, group = groups(keys)
+        cost = costs(keys[starts], np.add.reduceat(counts[:, 0], starts), shared.value)
+        return np.rint(cost / UNIT).astype(np.int64)[group]
+
     parts = in_parts(docs, learned.alias("learned"))
+    edges = context_edges(docs)
+    questions = staged(asked(parts, context_counts, edges), "contexts")
+    shared = docs.sparkSession.sparkContext.broadcast(train(questions, edges))
+    # Buckets of contexts are numbered after those of words, so that a part reads the answers about words first.
+    model = replies(questions, in_model).withColumn("bucket", F.col("bucket") + F.lit(1 << 30))
     said = staged(answers(parts, vocabulary, in_training), "vocabulary")
     size = said.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"),
                     F.coalesce(F.sum("distinct"), F.lit(0)).alias("words")).first()
     unseen = float(np.log10(size["tokens"] + size["words"] + 1))
 
-    def score(table: pa.Table, counts: np.ndarray) -> pa.Table:
+    def score(table: pa.Table, both: np.ndarray) -> pa.Table:
         keys, out = vocabulary(table)[0], []
+        counts, cost = both[:len(keys)], both[len(keys):] * UNIT
+        contexts = context_counts(table)[0]
+        hashed = _hashed(contexts)
         for batch in table.to_batches():
             for first, last, data, offsets in text_blocks(batch):
                 found, starts = _token_keys(data, offsets)
                 times = counts[np.searchsorted(keys, found)]
                 tokens = np.diff(starts)
+                coded, begins = _keys(data, offsets)
+                total = np.concatenate([[0.0], np.cumsum(cost[_places(contexts, coded, hashed)])])
                 out.append(pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(first, last - first), "n_tokens": tokens,
                     "n_known": np.add.reduceat((times > 0).astype(np.int64), starts[:-1]),
                     "base_score": np.add.reduceat(np.log10(times + 1.0), starts[:-1]) - tokens * unseen,
-                    "score": model.value.scores(data, offsets)}))
+                    "score": -np.diff(total[begins])}))
         return pa.Table.from_batches(out)
 
-    return with_answers(parts, said, score,
+    return with_answers(parts, said.unionByName(model), score,
                         "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
         "train_tokens", F.lit(size["tokens"]).cast("long"))
 

@@ -51,35 +51,51 @@ Question = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def answers(parts: DataFrame, question: Question, answer: Answer) -> DataFrame:
-    """One row (part, bucket, answers, distinct, total) for each part and bucket.
-
-    ``question`` takes the table of a part and returns its distinct keys in ascending order
-    (uint64) and a value row (int64) for each. ``answer`` takes the sorted keys that met in a bucket
-    with their value rows, and returns one integer for each of them. ``distinct`` counts the keys of a
-    bucket with a positive answer and ``total`` adds up these answers, both on one row of the bucket.
-    """
+def even_edges(parts: DataFrame) -> np.ndarray:
+    """Inner edges of buckets that share out evenly spread keys."""
     buckets = BUCKETS_PER_TASK * parallelism(parts.sparkSession)
     width = -(-(1 << 64) // buckets)
+    return np.array([width * b for b in range(1, buckets)], np.uint64)
 
+
+def asked(parts: DataFrame, question: Question, edges: np.ndarray) -> DataFrame:
+    """One row (part, bucket, keys, values) for each part and bucket that share keys.
+
+    ``question`` takes the table of a part and returns its distinct keys in ascending order
+    (uint64) and a value row (int64) for each. ``edges`` has the first key of each bucket but the first.
+    """
     def ask(table: pa.Table) -> pa.Table:
         keys, values = question(table)
-        edges = [0, *np.searchsorted(keys, np.array([width * b for b in range(1, buckets)], np.uint64)).tolist(), len(keys)]
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         rows = [(b, pack(keys[a:z]), pack(values[a:z].reshape(-1)))
-                for b, (a, z) in enumerate(zip(edges[:-1], edges[1:])) if z > a]
+                for b, (a, z) in enumerate(zip(cuts[:-1], cuts[1:])) if z > a]
         return pa.table({"part": pa.array([table["part"][0].as_py()] * len(rows), pa.int32()),
                          "bucket": pa.array([r[0] for r in rows], pa.int32()),
                          "keys": pa.array([r[1] for r in rows], pa.binary()),
                          "values": pa.array([r[2] for r in rows], pa.binary())})
 
+    return parts.groupBy("part").applyInArrow(ask, "part int, bucket int, keys binary, values binary")
+
+
+def met(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The sorted keys that met in a bucket, their value rows, their order on arrival and how many each part sent."""
+    keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
+    sizes = [len(k) for k in keys]
+    keys = np.concatenate(keys)
+    values = np.concatenate([unpack(x.as_py()) for x in table["values"]]).reshape(len(keys), -1)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], values[order], order, sizes
+
+
+def replies(questions: DataFrame, answer: Answer) -> DataFrame:
+    """One row (part, bucket, answers, distinct, total) for each row of ``questions``.
+
+    ``answer`` takes the sorted keys that met in a bucket
+    with their value rows, and returns one integer for each of them. ``distinct`` counts the keys of a
+    bucket with a positive answer and ``total`` adds up these answers, both on one row of the bucket.
+    """
     def reply(table: pa.Table) -> pa.Table:
-        keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
-        sizes = [len(k) for k in keys]
-        keys = np.concatenate(keys)
-        values = np.concatenate([unpack(x.as_py()) for x in table["values"]]).reshape(len(keys), -1)
-        order = np.argsort(keys, kind="stable")
-        # The unsorted arrays are let go before the answers are worked out.
-        keys, values = keys[order], values[order]
+        keys, values, order, sizes = met(table)
         ordered = answer(keys, values)
         positive = ordered[groups(keys)[0]]
         del keys, values
@@ -91,8 +107,13 @@ def answers(parts: DataFrame, question: Question, answer: Answer) -> DataFrame:
                          "answers": pa.array([pack(x) for x in np.split(said, np.cumsum(sizes)[:-1])], pa.binary()),
                          "distinct": [len(positive), *others], "total": [int(positive.sum()), *others]})
 
-    return (parts.groupBy("part").applyInArrow(ask, "part int, bucket int, keys binary, values binary")
-            .groupBy("bucket").applyInArrow(reply, "part int, bucket int, answers binary, distinct long, total long"))
+    return questions.groupBy("bucket").applyInArrow(
+        reply, "part int, bucket int, answers binary, distinct long, total long")
+
+
+def answers(parts: DataFrame, question: Question, answer: Answer) -> DataFrame:
+    """The ``replies`` to what is ``asked`` about evenly spread keys."""
+    return replies(asked(parts, question, even_edges(parts)), answer)
 
 
 def read_answers(table: pa.Table) -> np.ndarray:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -152,12 +155,74 @@ def test_tokens_round_trip(spark, docs, rows, scratch):
     assert sums == {i: zlib.crc32(np.array(x, "<u4").tobytes()) for i, x in wanted.items()}
 
 
-def test_model_is_a_distribution(docs):
-    model = context_tree.train(context_tree.context_counts(docs))
-    used = np.unique(model.column)
-    assert np.all(np.sum(10.0 ** model.log10[:, used], axis=1) < 1.0001)
-    scores = context_tree.score_documents(docs, F.col("doc_id") % 5 == 0).collect()
-    assert len(scores) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in scores)
+def test_model_is_a_distribution():
+    draw = np.random.default_rng(2)
+    contexts = np.unique(draw.integers(0, 1 << 8 * context_tree.DEPTH, 50).astype(np.uint64))
+    keys = (contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).reshape(-1)
+    nothing = context_tree.Nodes(np.zeros(0, np.uint64), *np.zeros((3, 0)))
+    cost = context_tree.costs(keys, draw.integers(0, 3, len(keys)), nothing)
+    assert np.allclose(np.sum(10.0 ** -cost.reshape(-1, 256), axis=1), 1)
+
+
+def _context_tree_scores(learned: list[bytes], scored: dict[int, bytes]) -> dict[int, float]:
+    """log10 probabilities by context-tree weighting, node by node."""
+    depth = context_tree.DEPTH
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def steps(text: bytes):
+        text = b"\n" * depth + b" ".join(WORD.findall(text.lower())) + b"\n"
+        for i in range(depth, len(text)):
+            for bit in range(8):
+                yield text[i - depth:i][::-1], (256 | text[i]) >> (8 - bit), text[i] >> (7 - bit) & 1
+
+    for text in learned:
+        for context, decision, one in steps(text):
+            for d in range(depth + 1):
+                counts[decision, context[:d]][one] += 1
+                if d:
+                    longer[decision, context[:d - 1]].add((decision, context[:d]))
+
+    def own(node) -> float:
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @cache
+    def deeper(node) -> float:
+        return sum(own(n) if len(n[1]) == depth else np.logaddexp(own(n), deeper(n)) - math.log(2) for n in longer[node])
+
+    @cache
+    def probability(context: bytes, decision: int) -> float:
+        spent, weight, estimate = 0.0, 1.0, 0.5
+        for d in range(depth + 1):
+            node = decision, context[:d]
+            if node not in counts:
+                break
+            one = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+            estimate = spent + weight * one
+            stay = 1 / (1 + math.exp(min(700, deeper(node) - own(node)))) if d < depth else 1
+            spent, weight = spent + weight * stay * one, weight * (1 - stay)
+        return estimate
+
+    return {i: sum(math.log10(p if one else 1 - p) for context, decision, one in steps(text)
+                   for p in [probability(context, decision)]) for i, text in scored.items()}
+
+
+def test_language_model_matches_brute_force(docs, rows, nothing):
+    texts = {i: (text or "").encode() for i, text, *_ in rows}
+    wanted = _context_tree_scores([t for i, t in texts.items() if i % 5], texts)
+    found = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") % 5 == 0).collect()}
+    assert found == pytest.approx(wanted, abs=1e-3)
+    assert context_tree.score_documents(nothing, F.lit(False)).count() == 0
+
+
+def test_language_model_keeps_rare_contexts(spark):
+    draw = random.Random(11)
+    passage = lambda letters: "".join(draw.choice(letters) for _ in range(300))
+    rare, unseen = passage("qxzjkvwy"), passage("qxzjkvwy")
+    texts = ["the rain in the plain " * 1000 for _ in range(120)] + [rare, rare, rare, unseen]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") >= 122).collect()}
+    assert score[122] > 0.5 * score[123]
 
 
 def test_quality_is_learned_from_documents(spark):
