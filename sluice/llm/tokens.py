@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +38,18 @@ class Encoder:
 
     Words are remembered only for a tokenizer that drops white space, ignores case
     and starts a new piece where punctuation follows a letter; with any other
-    tokenizer each document is encoded as a whole.
+    tokenizer each document is encoded as a whole. So is a document that holds the text of an added token,
+    which may reach over several words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.by_word = self._ids(["Ab.' c"])[0] == sum(self._ids(["ab", ".'", "c"]), [])
-        last = [piece.endswith("</w>") for piece, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
-        self.closes = np.array(last)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # Such a token is sought in the normalized text, so the text as it stands doesn't show it.
+        self.by_word &= not any(token.normalized for token in added)
+        self.added = [token.content.encode() for token in added if token.content]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -56,25 +60,45 @@ class Encoder:
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _new_words(self, words: list[str]) -> None:
-        """Append the ids of ``words`` to the remembered ones, encoding many words in one text where that is safe."""
-        for first in range(0, len(words), 1000):
-            some = words[first:first + 1000]
-            ids = np.array(self._ids([" ".join(some)])[0], np.int32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            # As many word ends as words: each word is one piece. Otherwise they are told apart by encoding each.
-            if len(ends) != len(some) or ends[-1] != len(ids):
-                each = self._ids(some)
-                ids, ends = np.array(sum(each, []), np.int32), np.cumsum([len(x) for x in each])
-            self.ids = np.concatenate([self.ids, ids])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        """Append the ids of ``words``, each encoded alone, to the remembered ones."""
+        for first in range(0, len(words), 10_000):
+            each = self._ids(words[first:first + 10_000])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(each), np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in each])])
+
+    def _with_added(self, raw: bytes, offsets: np.ndarray) -> list[int]:
+        """The documents of a block that hold the text of an added token."""
+        found = set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                document = int(np.searchsorted(offsets, at, "right")) - 1
+                found.add(document)
+                # One place is enough, except where the text found reaches into the next document.
+                at = raw.find(token, max(at + 1, int(offsets[document + 1]) - len(token) + 1))
+        return sorted(found)
+
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw = data.tobytes()
+        each = self._ids([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
+        return (np.array([i for ids in each for i in [*ids, END_ID]], np.int32),
+                np.concatenate([[0], np.cumsum([len(ids) + 1 for ids in each])]))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents of a block in a row, each document closed by END_ID, and their offsets."""
         if not self.by_word:
-            raw = data.tobytes()
-            each = self._ids([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
-            return (np.array([i for ids in each for i in [*ids, END_ID]], np.int32),
-                    np.concatenate([[0], np.cumsum([len(ids) + 1 for ids in each])]))
+            return self._whole(data, offsets)
+        parts, first = [], 0
+        for document in [*self._with_added(data.tobytes(), offsets), len(offsets) - 1]:
+            for last, encode in ((document, self._by_word), (min(document + 1, len(offsets) - 1), self._whole)):
+                if first < last:
+                    own = offsets[first:last + 1]
+                    parts.append(encode(data[own[0]:own[-1]], own - own[0]))
+                    first = last
+        ids, ends = zip(*parts)
+        return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(e) for e in ends]))])
+
+    def _by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self.hashes) > REMEMBERED_WORDS:
             self._forget()
         starts, ends, firsts = word_bounds(data, offsets, cut=_ends_letters(data))
@@ -86,12 +110,8 @@ class Encoder:
         if new.any():
             raw, known = data.tobytes(), len(self.ends) - 1
             example = example[new]
-            simple = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            # Words of letters alone come first, so that the others don't keep them from being encoded together.
-            order = np.argsort([not w.isalpha() for w in simple], kind="stable")
-            self._new_words([simple[i] for i in order])
-            places = np.empty(len(order), np.int64)
-            places[order] = np.arange(known, known + len(order))
+            self._new_words([raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())])
+            places = np.arange(known, known + len(example))
             at = np.searchsorted(self.hashes, found[new])
             self.hashes, self.places = np.insert(self.hashes, at, found[new]), np.insert(self.places, at, places)
         at = self.places[np.searchsorted(self.hashes, found)][place]

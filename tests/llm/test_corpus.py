@@ -207,6 +207,20 @@ def _context_tree_scores(learned: list[bytes], scored: dict[int, bytes]) -> dict
                    for p in [probability(context, decision)]) for i, text in scored.items()}
 
 
+def test_tokens_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: texts of added tokens, also cut by the end of a document, and words of no or two pieces.
+    texts = ["one <|endoftext|> two", "a<|startoftext|>b<|endoftext|>", "<|endo", "ftext|> three", "", "<|ENDOFTEXT|>",
+             "\u0085 ab1 cd", "x <|endoftext|", "> y <|endoftext|>", "it's \u0130b"]
+    whole = Tokenizer.from_file(file)
+    for some in (texts, texts[2:4], texts[6:7], texts[:1]):
+        raw = [t.encode() for t in some]
+        ids, ends = tokens.Encoder(file).encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        found = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+        assert found == [[*whole.encode(t, add_special_tokens=False).ids, tokens.END_ID] for t in some]
+
+
 def test_language_model_matches_brute_force(docs, rows, nothing):
     texts = {i: (text or "").encode() for i, text, *_ in rows}
     wanted = _context_tree_scores([t for i, t in texts.items() if i % 5], texts)
