@@ -15,7 +15,8 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["monthly", "registry", "social", "sales", "catalog", "listings", "operations"]
+MODULES = ["monthly", "outbreaks", "registry", "social", "hashtags", "sales", "sales_reports", "catalog", "listings", "operations",
+           "access_log"]
 
 
 def jobs() -> dict:

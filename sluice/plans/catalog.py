@@ -2,7 +2,7 @@
 
 Tables are Parquet tables in the session catalog.  Parquet tables refuse
 ``UPDATE`` and key constraints, so an update is a join to the change set
-written to a staging folder and then swapped in, and key rules are checked by
+written to a new folder that the catalog then points to, and key rules are checked by
 queries (see ``plans.sales.key_violations``).  Values in statements are always
 bound as parameters, never spliced into SQL text.
 """
@@ -10,12 +10,14 @@ bound as parameters, never spliced into SQL text.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.session import stage
 from sluice.tables import read_table
 
 # The lake's own tables, in the order they are described and backed up.
@@ -92,21 +94,65 @@ def insert_values(spark: SparkSession, table: str, values: list, columns: list[s
     spark.sql(f"INSERT INTO {quote_name(table)}{cols} VALUES ({markers})", args=names)
 
 
-def keyed_update(spark: SparkSession, table: str, key: str, column: str, changes: DataFrame,
-                 staging_dir: str) -> None:
+def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of ``table``; they may be read from the table itself.
+
+    The rows are written once, to a new folder beside the table's present one, and the catalog then points to it. Until
+    that one step readers see the old rows, and a failed write changes nothing. The old folder stays as it is, for jobs
+    that still read it. Partitioned tables are refused, since each partition has a folder of its own.
+    """
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").collect()}
+    if "# Partition Information" in described:
+        raise ValueError(f"{table} is partitioned; replace its partitions instead")
+    folder = f"{described['Location'].rstrip('/').split('__v_')[0]}__v_{uuid.uuid4().hex[:12]}"
+    fields = spark.table(table).schema.fields
+    rows.select(*[F.col(quote_name(f.name)).cast(f.dataType) for f in fields]).write.parquet(folder)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def table_changes(stored: DataFrame, release: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key whose rows differ: the keys, ``change`` and ``changed_columns``.
+
+    ``change`` is 'added' (only in ``release``), 'removed' (only in ``stored``) or 'changed'; ``changed_columns`` then names
+    the columns with other values, in the order of ``stored``. NULL equals only NULL. Both tables have the same columns.
+    Of several rows with one key, the greatest counts. The rows of both sides meet in one shuffle by key.
+    """
+    others = [c for c in stored.columns if c not in keys]
+    side = lambda df, name: df.select(*keys, F.struct(*others).alias(name))
+    both = (side(stored, "_old").unionByName(side(release, "_new"), allowMissingColumns=True)
+            .groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col("_old")[c].eqNullSafe(F.col("_new")[c]), F.lit(c)) for c in others]))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return (both.select(*keys, change.alias("change"), differing.alias("_columns")).where("change IS NOT NULL")
+            .select(*keys, "change", F.when(F.col("change") == "changed", F.col("_columns")).alias("changed_columns")))
+
+
+def update_to_release(spark: SparkSession, table: str, release: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring ``table`` to a new release of its rows and return the ``table_changes``.
+
+    The report is stored before the table changes, so it can be read afterwards. Running again finds no change.
+    """
+    report = stage(table_changes(spark.table(table), release, keys), "release-changes")
+    replace_table(spark, table, release)
+    return report
+
+
+def keyed_update(spark: SparkSession, table: str, key: str, column: str, changes: DataFrame) -> None:
     """Set ``column`` to the change set's value for rows whose ``key`` matches; others unchanged.
 
-    ``changes`` has columns (key, new_value) with one row per key.  The new
-    table is written to ``staging_dir`` first (a table cannot be overwritten
-    while it is being read) and then swapped in.
+    ``changes`` has columns (key, new_value) with one row per key. The table is written once and then switched
+    to the new files (see ``replace_table``).
     """
     current = spark.table(table)
     dedup = changes.groupBy(key).agg(F.max("new_value").alias("_new"))
     updated = (current.join(dedup.withColumn("_hit", F.lit(True)), key, "left")
                .withColumn(column, F.when(F.col("_hit"), F.col("_new").cast(current.schema[column].dataType))
                            .otherwise(F.col(column))))
-    updated.select(*current.columns).write.mode("overwrite").parquet(staging_dir)
-    spark.read.parquet(staging_dir).write.insertInto(table, overwrite=True)
+    replace_table(spark, table, updated)
 
 
 def bulk_load_csv(spark: SparkSession, path: str, table: str, sep: str = ",") -> None:

@@ -190,6 +190,33 @@ def companies_with_partners(companies: DataFrame, partners: DataFrame) -> DataFr
         *COMPANY_COLUMNS, *[c for c in PARTNER_COLUMNS if c != "cnpj_basico"])
 
 
+def _identity(*columns: str) -> F.Column:
+    """The columns' texts without regard to case and outer blanks, as one value; NULL if one is blank or NULL."""
+    texts = [F.lower(F.trim(c)) for c in columns]
+    present = texts[0] != ""
+    for text in texts[1:]:
+        present &= text != ""
+    return F.when(present, F.concat_ws("\x00", F.lit(columns[0]), *texts))
+
+
+def company_groups(companies: DataFrame, partners: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Each company with the group it belongs to through shared partners or e-mail addresses, directly or over others.
+
+    A group is named after its least company key. Companies that share nothing are groups of one, and rows of
+    partners and establishments without a company are ignored.
+    """
+    from sluice.operators.components import groups_by_shared
+    shared = (partners.select("cnpj_basico", _identity("cnpj_ou_cpf_do_socio", "nome_do_socio_ou_razao_social").alias("identity"))
+              .unionByName(establishments.select("cnpj_basico", _identity("correio_eletronico").alias("identity")))
+              .where("identity IS NOT NULL").join(companies.select("cnpj_basico"), "cnpj_basico", "left_semi"))
+    groups = groups_by_shared(shared, "cnpj_basico", "identity")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_companies"))
+    return (companies.select("cnpj_basico").join(groups.withColumnRenamed("node", "cnpj_basico"), "cnpj_basico", "left")
+            .join(sizes, "component", "left")
+            .select("cnpj_basico", F.coalesce("component", "cnpj_basico").alias("group_id"),
+                    F.coalesce("n_companies", F.lit(1)).cast("long").alias("n_companies")))
+
+
 # ----------------------------------------------------------------- partners
 
 def entry_date(partners: DataFrame) -> DataFrame:
@@ -320,6 +347,11 @@ def company_last_first_name_job(spark, data_dir):
     return company_last_first_name(_t(spark, data_dir, "companies"))
 
 
+def company_groups_job(spark, data_dir):
+    """Companies grouped by shared partners and e-mail addresses, over any number of steps."""
+    return company_groups(*(_t(spark, data_dir, t) for t in ("companies", "partners", "establishments")))
+
+
 def special_situation_years_job(spark, data_dir):
     """Establishments under a special situation, with its date as dd/MM/yyyy and year."""
     return special_situation_years(_t(spark, data_dir, "establishments"))

@@ -79,6 +79,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    Later reads skip columns and row groups they don't need, and a lost executor costs no recomputation.
+    """
+    path = os.path.join(work_dir(df.sparkSession, purpose), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 

@@ -43,11 +43,11 @@ def test_insert_binds_quotes(spark, db):
     assert row.nome == "O'Brien'); DROP TABLE x; --" and row.bairro is None
 
 
-def test_keyed_update_changes_every_copy(spark, db, scratch):
+def test_keyed_update_changes_every_copy(spark, db):
     spark.createDataFrame([(1, 0.1), (1, 0.1), (2, 0.3), (3, None)], "numero long, imposto double") \
         .write.saveAsTable(f"{db}.inv")
     changes = spark.createDataFrame([(1, 0.2), (3, 0.5), (9, 0.9)], "numero long, new_value double")
-    catalog.keyed_update(spark, f"{db}.inv", "numero", "imposto", changes, f"{scratch}/staging")
+    catalog.keyed_update(spark, f"{db}.inv", "numero", "imposto", changes)
     assert sorted(tuple(r) for r in spark.table(f"{db}.inv").collect()) == [(1, 0.2), (1, 0.2), (2, 0.3), (3, 0.5)]
 
 
@@ -127,3 +127,25 @@ def test_headerless_staging_round_trip(spark, sf001, scratch):
     assert lines.count() == invoices.count()
     back = spark.read.schema(invoices.schema).option("dateFormat", "yyyy-MM-dd").csv(f"{scratch}/staging")
     assert back.exceptAll(invoices).count() == 0 and invoices.exceptAll(back).count() == 0
+
+
+def test_update_to_a_release(spark, db):
+    columns = "a string, b string, x string, y int"
+    stored = [("1", "1", "same", 1), ("1", "2", "old", 1), ("2", "1", None, 1), ("2", "2", "gone", 1), ("3", "1", None, None)]
+    release = [("1", "1", "same", 1), ("1", "2", "new", 2), ("2", "1", " ", 1), ("3", "1", None, None), (None, "9", "added", 0)]
+    spark.createDataFrame(stored, columns).write.saveAsTable(f"{db}.rel")
+    old_files = set(spark.table(f"{db}.rel").inputFiles())
+    update = lambda: {tuple(r)[:3]: r.changed_columns for r in catalog.update_to_release(
+        spark, f"{db}.rel", spark.createDataFrame(release, columns), ["a", "b"]).collect()}
+    assert update() == {("1", "2", "changed"): ["x", "y"], ("2", "1", "changed"): ["x"], ("2", "2", "removed"): None,
+                        (None, "9", "added"): None}
+    assert sorted(map(str, spark.table(f"{db}.rel").collect())) == sorted(map(str, spark.createDataFrame(release, columns).collect()))
+    assert not old_files & set(spark.table(f"{db}.rel").inputFiles())
+    assert spark.read.parquet(*old_files).count() == len(stored)
+    assert update() == {}
+
+
+def test_replacing_a_partitioned_table_is_refused(spark, db):
+    spark.range(3).selectExpr("id", "id AS day").write.partitionBy("day").saveAsTable(f"{db}.days")
+    with pytest.raises(ValueError, match="partitioned"):
+        catalog.replace_table(spark, f"{db}.days", spark.table(f"{db}.days"))
