@@ -252,6 +252,25 @@ def land_bronze(pages: DataFrame, path: str) -> None:
           .partitionBy("extract_date").json(path))
 
 
+def run_search_extract(windows: DataFrame, connect, out_dir: str) -> DataFrame:
+    """Search each (extract_date, query) of ``windows``, land every page and return a log of the requests.
+
+    Pages go to ``out_dir/bronze`` (see ``land_bronze``) and the log to ``out_dir/requests``: one row per request with its
+    number in the window and its parameters. Both come from one run of requests; see ``search_answers`` for
+    ``connect``. A page that can't be had, or a token that comes again, fails the job before anything is landed.
+    """
+    from sluice.session import stage
+    from sluice.sources.search_api import search_answers
+    spread = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    answers = stage(search_answers(windows.repartition(spread, "extract_date", "query"), connect), "search-answers")
+    page = F.from_json("page", PAGE)
+    land_bronze(answers.select(F.col("extract_date").cast("string").alias("extract_date"), "query", F.col("request_no").alias("page_no"),
+                               page["data"].alias("data"), page["includes"].alias("includes"), page["meta"].alias("meta")),
+                f"{out_dir}/bronze")
+    answers.drop("page").write.mode("overwrite").parquet(f"{out_dir}/requests")
+    return windows.sparkSession.read.parquet(f"{out_dir}/requests")
+
+
 def bronze_summary(bronze: DataFrame) -> DataFrame:
     return bronze.select(F.col("extract_date").cast("date").alias("extract_date"), "page_no",
                          F.coalesce(F.size("data"), F.lit(0)).cast("int").alias("n_posts"))

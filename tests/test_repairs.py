@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import os
+import time
 import urllib.parse
 
 import pytest
@@ -13,9 +15,11 @@ from sluice.functions.numbers import decimal_comma
 from sluice.functions.random import uniform_int
 from sluice.operators.ranking import next_marked_time
 from sluice.plans import listings, operations, registry, sales, social
+from sluice.sinks.files import read_raw_lines
 from sluice.sources import search_api
 from sluice.sources.archives import parse_delimited_lines
-from sluice.sources.pages import PAGE
+from sluice.sources.http import fetch_bytes
+from sluice.sources.pages import PAGE, read_bronze_json
 
 
 def test_wide_draws_fill_their_range(spark):
@@ -91,21 +95,76 @@ def test_search_requests_name_the_wanted_fields(monkeypatch):
 
 def test_listing_is_crawled_from_its_entry_page(spark, scratch):
     def get(url: str) -> bytes:
-        # A made-up listing of three pages, the last of which can't be fetched.
+        # A made-up listing of four pages, two of which can't be read, and an image that can't be fetched.
         if url.endswith(".jpg"):
+            if url.endswith("/2.jpg"):
+                raise OSError("no image")
             return url.encode()
         n = url.rpartition("=")[2]
         if n == "3":
             raise OSError("gone")
-        return (f'<span class="info-pages">1 of 3</span><div class="well card"><img src="http://example.invalid/{n}.jpg">'
-                f'<p class="txt-name">car {n}</p></div>').encode()
-
-    found = listings.crawl_listing(spark, "http://example.invalid/list?page=1", scratch, get)
-    assert sorted((r.page_id, r.image_url[-5:]) for r in found.collect()) == [(1, "1.jpg"), (2, "2.jpg")]
-    images = spark.read.parquet(f"{scratch}/images").collect()
-    assert sorted(bytes(r.content) for r in images) == [b"http://example.invalid/1.jpg", b"http://example.invalid/2.jpg"]
-    failed = spark.read.parquet(f"{scratch}/pages").where("error IS NOT NULL").collect()
-    assert [(r.page_id, r.html) for r in failed] == [(3, None)]
+        if n == "4":
+            return b"\xff"
+        return (f'<span class="info-pages">1 of 4</span><div class="well card"><img src="http://example.invalid/{n[-1]}.jpg">'
+                f'<p class="txt-name">car; {n[-1]}</p></div><div class="well card"></div>').encode()
+
+    sent = []
+
+    def fetch(urls, headers):
+        sent.append(headers)
+        return fetch_bytes(urls, headers=headers, get=get)
+
+    found = listings.crawl_listing(spark, "http://example.invalid/list", scratch, {"User-Agent": "x"}, fetch)
+    assert sorted(map(tuple, found.select("page_no", "card_no", "name", "image_name", "image").collect())) == [
+        (1, 0, "car; 1", "1.jpg", b"http://example.invalid/1.jpg"), (1, 1, None, None, None), (2, 0, "car; 2", "2.jpg", None), (2, 1, None, None, None)]
+    failed = {(r.kind, r.url.rpartition("/")[2], r.error) for r in spark.read.parquet(f"{scratch}/errors").collect()}
+    assert failed == {("page", "list?page=3", "OSError: gone"), ("page", "list?page=4", "not UTF-8"), ("image", "2.jpg", "OSError: no image")}
+    assert sent == [{"User-Agent": "x"}, {"User-Agent": "x"}, None]
+    lines = [r.line for r in read_raw_lines(spark, f"{scratch}/cards").collect()]
+    assert {"\ufeffpage_no;card_no;name;price;km;category;items;image_url", '1;0;"car; 1";;;;;http://example.invalid/1.jpg'} <= set(lines)
+    # An entry page without a count gives no cards.
+    assert listings.crawl_listing(spark, "http://example.invalid/x.jpg", f"{scratch}/none", None, fetch).count() == 0
+
+
+def test_stray_end_tags_take_linear_time():
+    began = time.time()
+    page = parse("<b>" * 100_000 + "</i>" * 100_000 + "<p>end</p>" + "</b>" * 100_000)
+    assert page.first("p").text() == "end" and time.time() - began < 20
+
+
+def test_search_extract_logs_each_request(spark, scratch):
+    windows = spark.createDataFrame([("2026-02-28", "a b", 3), ("2026-03-01", "a b", 1)], "extract_date string, query string, pages int")
+
+    def serve(row):
+        def search(sent):
+            # Made-up pages; each one names the next until the last.
+            n = int(sent.get("next_token", 1))
+            return {"data": [{"id": f"{row['extract_date']}/{n}", "text": "olá"}], "meta": {"next_token": str(n + 1)} if n < row["pages"] else {}}
+        return search
+
+    log = social.run_search_extract(windows, serve, scratch).collect()
+    assert sorted((str(r.extract_date), r.request_no, r.next_token) for r in log) == [
+        ("2026-02-28", 1, None), ("2026-02-28", 2, "2"), ("2026-02-28", 3, "3"), ("2026-03-01", 1, None)]
+    assert {(r.start_time, r.end_time) for r in log} == {("2026-02-28T09:00:00.00Z", "2026-03-01T09:00:00.00Z"),
+                                                         ("2026-03-01T09:00:00.00Z", "2026-03-02T09:00:00.00Z")}
+    landed = read_bronze_json(spark, f"{scratch}/bronze").selectExpr("page_no", "inline(data)").collect()
+    assert sorted((r.page_no, r.id, r.text) for r in landed) == [
+        (1, "2026-02-28/1", "olá"), (1, "2026-03-01/1", "olá"), (2, "2026-02-28/2", "olá"), (3, "2026-02-28/3", "olá")]
+
+
+@pytest.mark.parametrize("fault", ["token '2'", "no such page"])
+def test_a_broken_chain_of_pages_fails(spark, scratch, fault):
+    def serve(row):
+        def search(sent):
+            if fault == "no such page" and "next_token" in sent:
+                raise LookupError(fault)
+            return {"data": None, "meta": {"next_token": "2"}}
+        return search
+
+    windows = spark.createDataFrame([("2026-03-01", "q")], "extract_date string, query string")
+    with pytest.raises(Exception, match=fault):
+        social.run_search_extract(windows, serve, scratch)
+    assert not os.path.exists(f"{scratch}/bronze")
 
 
 def test_largest_chains_without_a_name(spark):
