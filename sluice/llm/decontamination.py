@@ -39,22 +39,30 @@ def _shingles(texts: DataFrame, key: str) -> DataFrame:
 def simhash(shingles: Column) -> Column:
     """The bits that more than half of the hashes have.
 
-    Each sum counts four bits at once, 16 places apart, for up to 65,535 hashes.
+    Each sum counts several bits at once: four of them, or two where a count could outgrow its 16 places.
     """
-    lanes = F.lit(0x0001000100010001)
+    def counted(width: int) -> Column:
+        lanes = F.lit(sum(1 << i for i in range(0, 64, width)))
 
-    def lane_sums(hashes: Column, j: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"),
-                           lambda total, h: total + F.shiftrightunsigned(h, j).bitwiseAND(lanes))
+        def lane_sums(hashes: Column, j: int) -> Column:
+            return F.aggregate(hashes, F.lit(0).cast("long"),
+                               lambda total, h: total + F.shiftrightunsigned(h, j).bitwiseAND(lanes))
 
-    def majority(sums: Column) -> Column:
-        def bit(b: int) -> Column:
-            count = F.shiftrightunsigned(F.get(sums, b % 16), 16 * (b // 16)).bitwiseAND(F.lit(0xFFFF))
-            return F.when(2 * count > F.get(sums, 16), F.lit(1 << b if b < 63 else -1 << 63)).otherwise(F.lit(0)).cast("long")
+        def majority(sums: Column) -> Column:
+            def bit(b: int) -> Column:
+                count = F.shiftrightunsigned(F.get(sums, b % width), width * (b // width)).bitwiseAND(F.lit((1 << width) - 1))
+                return F.when(2 * count > F.get(sums, width), F.lit(1 << b if b < 63 else -1 << 63)).otherwise(F.lit(0)).cast("long")
 
-        return reduce(lambda x, y: x.bitwiseOR(y), [bit(b) for b in range(64)])
+            return reduce(lambda x, y: x.bitwiseOR(y), [bit(b) for b in range(64)])
 
-    return _let(_let(shingles, lambda h: F.array(*[lane_sums(h, j) for j in range(16)], F.size(h).cast("long"))), majority)
+        return _let(_let(shingles, lambda h: F.array(*[lane_sums(h, j) for j in range(width)], F.size(h).cast("long"))), majority)
+
+    return F.when(F.size(shingles) < 1 << 15, counted(16)).otherwise(counted(32))
+
+
+def _repeated(shingles: Column) -> Column:
+    """The shingles that occur more than once."""
+    return _let(F.sort_array(shingles), lambda s: F.array_distinct(F.filter(s, lambda x, i: x == F.get(s, i - 1))))
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,8 +102,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     both = (pairs.join(windows.drop("fingerprint"), ["doc_id", "size", "first_word"])
             .join(known.select("item_id", "shingles"), "item_id"))
     times = lambda shingles, s: F.size(F.filter(shingles, lambda x: x == s))
-    shared = F.aggregate(F.array_intersect("own", "shingles"), F.lit(0), lambda total, s: total + F.least(
-        times("own", s), times("shingles", s)))
+    # Each common shingle counts once, and only those that both repeat can count more often.
+    shared = F.size(F.array_intersect("own", "shingles")) + F.aggregate(
+        F.array_intersect(_repeated(F.col("own")), _repeated(F.col("shingles"))), F.lit(0),
+        lambda total, s: total + F.least(times("own", s), times("shingles", s)) - 1)
     return (both.withColumn("shared", shared)
             .withColumn("similarity", F.col("shared") / (F.size("own") + F.size("shingles") - F.col("shared")))
             .where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id")

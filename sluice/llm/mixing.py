@@ -4,11 +4,13 @@ Each document has a fixed hash. A source takes whole passes over its documents
 and, for the rest of its target, the documents whose hash lies below a
 threshold. The threshold comes from sums of words by hash bucket: the bucket
 in which the budget runs out is the only one that is divided further. Nothing
-is sorted, and a larger budget always keeps what a smaller one took.
+is sorted, and a larger budget keeps what a smaller one took. Only the last document of a source, which
+brings it nearest to its target, may be another one then.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -109,7 +111,15 @@ def mix_sources(docs: DataFrame, budget: float = 1.0, weights: Sequence[float] =
             sources = staged(_refined(rows.join(sources, same).where(fits), sources, prefix, level),
                              f"mixing-{turn}-{level}")
         taken = taken | ((F.col("size") <= F.col(limit)) & (_leading(LEVELS) < F.col(prefix)))
-    repeats = F.col("passes") + taken.cast("long")
+    # What is left may still be nearer to one more document than to nothing, above all in a source with few documents.
+    miss = F.abs(F.col("size") - F.col("left"))
+    last = (rows.join(sources, same).where(~taken & (F.col("size") > 0) & (miss < F.col("left")))
+            .groupBy("of").agg(F.min_by("hash", F.struct(miss, "hash")).alias("last")))
+    sources = staged(sources.join(last.withColumnRenamed("of", "source"), F.col("source").eqNullSafe(F.col("of")), "left")
+                     .drop("source"), "mixing-last")
+    taken = taken | F.coalesce(F.col("hash") == F.col("last"), F.lit(False))
+    # Only texts without words can come up for one more than the limit, in a source that stands at it.
+    repeats = F.least(F.col("passes") + taken.cast("long"), F.lit(math.ceil(max_repeats)))
     return (rows.join(sources, same).withColumn("repeats", repeats)
             .select("doc_id", "source", "size", "source_size", "target", "repeats",
                     (F.col("size") * F.col("repeats")).alias("taken")))
