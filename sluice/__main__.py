@@ -15,7 +15,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["monthly", "outbreaks", "registry", "social", "hashtags", "sales", "sales_reports", "catalog", "listings", "operations",
+MODULES = ["monthly", "outbreaks", "registry", "social", "hashtags", "accounts", "sales", "sales_reports", "catalog", "listings", "operations",
            "access_log"]
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.plans.operations import only_files
@@ -57,30 +57,79 @@ def store_requests(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return stored.where("NOT rejected").select(*REQUEST_COLUMNS), stored.where("rejected").select("file", "line")
 
 
+def _plain_client() -> Column:
+    return F.regexp_replace("client", "^::ffff:", "")
+
+
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Per UTC hour: requests, distinct clients, server errors (status 500 to 599) and bytes sent.
 
     An IPv4 client written as an IPv6 address counts as the same client.
     """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
-    client = F.regexp_replace("client", "^::ffff:", "")
     return requests.groupBy(hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count_distinct(client).alias("n_clients"),
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct(_plain_client()).alias("n_clients"),
         F.count_if(F.col("status").between(500, 599)).alias("n_errors"), F.sum("bytes").alias("n_bytes"))
 
 
+def _merged_visits(parts: DataFrame, gap_seconds: int, *keys: str) -> DataFrame:
+    """Parts of visits joined where, within ``keys``, one starts at most ``gap_seconds`` after all before it have ended."""
+    order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
+    ended = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.unix_seconds("started_at") - F.unix_seconds(ended) > gap_seconds).cast("int"), F.lit(0))
+    numbered = parts.withColumn("_starts", starts).withColumn(
+        "_visit", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        *[F.sum(c).alias(c) for c in ("n_requests", "n_errors", "n_bytes")]).drop("_visit")
+
+
+def client_visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The visits of each client: requests of which each comes at most ``gap_minutes`` after the one before.
+
+    Visits are first found within each hour and then joined over the hours, so a client that sends a large share of
+    all requests is spread over many tasks, and only a few rows an hour of it meet.
+    """
+    one = requests.groupBy(_plain_client().alias("client"), F.col("at").alias("started_at")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status").between(500, 599)).alias("n_errors"),
+        F.sum("bytes").alias("n_bytes"))
+    parts = one.withColumns({"ended_at": F.col("started_at"), "_hour": F.floor(F.unix_seconds("started_at") / 3600)})
+    gap = 60 * gap_minutes
+    return _merged_visits(_merged_visits(parts, gap, "client", "_hour"), gap, "client").select(
+        "client", "started_at", "ended_at", "n_requests", "n_errors", "n_bytes")
+
+
+def _log_requests(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    lines = only_files(read_table(spark, data_dir, "server_log"), ".log")
+    return store_requests(lines, out_dir or os.path.join(work_dir(spark, "access-log"), "lines"))[0]
+
+
+def client_visits_job(spark: SparkSession, data_dir: str, gap_minutes: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Visits of each client in the access logs, with their duration, size and server errors."""
+    return client_visits(_log_requests(spark, data_dir, out_dir), gap_minutes)
+
+
 def access_log_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly requests, clients, errors and bytes of all '.log' files; unreadable lines are kept aside."""
-    requests, _rejected = store_requests(only_files(read_table(spark, data_dir, "server_log"), ".log"),
-                                         out_dir or os.path.join(work_dir(spark, "access-log"), "lines"))
-    return hourly_traffic(requests)
+    return hourly_traffic(_log_requests(spark, data_dir, out_dir))
 
 
-ACCESS_LOG_REPORT_SQL = r"""
+_REQUESTS_SQL = r"""
 WITH p AS (SELECT regexp_extract(line, '^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{2})([0-9]{2})\] "[^"]*" ([0-9]{3}) ([0-9]+|-)(?: |$)',
                                   ['client', 'at', 'h', 'm', 'status', 'bytes']) AS r FROM server_log WHERE suffix(file, '.log')),
      q AS (SELECT r.client AS client, r.status AS status, r.bytes AS bytes, try_strptime(r.at, '%d/%b/%Y:%H:%M:%S')
-                  - to_minutes(CAST((r.h[1] || '1') AS INT) * (abs(CAST(r.h AS INT)) * 60 + CAST(r.m AS INT))) AS moment FROM p WHERE r.client <> '')
+                  - to_minutes(CAST((r.h[1] || '1') AS INT) * (abs(CAST(r.h AS INT)) * 60 + CAST(r.m AS INT))) AS moment FROM p WHERE r.client <> '')"""
+
+ACCESS_LOG_REPORT_SQL = _REQUESTS_SQL + r"""
 SELECT date_trunc('hour', moment) AS hour, count(*) AS n_requests, count(DISTINCT regexp_replace(client, '^::ffff:', '')) AS n_clients,
        count(*) FILTER (WHERE status BETWEEN '500' AND '599') AS n_errors, CAST(sum(CASE bytes WHEN '-' THEN 0 ELSE CAST(bytes AS BIGINT) END) AS BIGINT) AS n_bytes
 FROM q WHERE moment IS NOT NULL GROUP BY 1"""
+
+CLIENT_VISITS_SQL = _REQUESTS_SQL + r""",
+     r AS (SELECT regexp_replace(client, '^::ffff:', '') AS client, moment, status,
+                  CASE bytes WHEN '-' THEN 0 ELSE CAST(bytes AS BIGINT) END AS bytes FROM q WHERE moment IS NOT NULL),
+     s AS (SELECT *, coalesce(moment > lag(moment) OVER (PARTITION BY client ORDER BY moment) + INTERVAL 30 MINUTES, false) AS starts FROM r),
+     v AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY client ORDER BY moment RANGE UNBOUNDED PRECEDING) AS visit FROM s)
+SELECT client, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS n_requests,
+       count(*) FILTER (WHERE status BETWEEN '500' AND '599') AS n_errors, CAST(sum(bytes) AS BIGINT) AS n_bytes
+FROM v GROUP BY client, visit"""

@@ -217,6 +217,32 @@ def company_groups(companies: DataFrame, partners: DataFrame, establishments: Da
                     F.coalesce("n_companies", F.lit(1)).cast("long").alias("n_companies")))
 
 
+def establishment_survival(establishments: DataFrame, last_year: int = 2025) -> DataFrame:
+    """Per economic sector and age in years: establishments that got so old, those closed at that age, and the share still open.
+
+    Closed ones have the status '08'; a closing after ``last_year`` counts as still open. Rows without a real opening date, opened
+    later, or closed on no real date or before their opening are left out. The share multiplies what stays open at each age, so
+    establishments that are still young count as far as they are known. Rows are counted by age before anything else.
+    """
+    opened = strict_yyyymmdd(F.col("data_de_inicio_atividade"))
+    closed = F.when(F.col("situacao_cadastral") == "08", strict_yyyymmdd(F.col("data_situacao_cadastral")))
+    dated = establishments.select(
+        F.substring("cnae_fiscal_principal", 1, 2).alias("sector"), opened.alias("opened"), closed.alias("closed"),
+        F.coalesce(F.col("situacao_cadastral") == "08", F.lit(False)).alias("ended"))
+    dated = dated.where((F.year("opened") <= last_year) & (~F.col("ended") | F.coalesce(F.col("closed") >= F.col("opened"), F.lit(False))))
+    known = F.coalesce(F.year("closed") <= last_year, F.lit(False))
+    ages = dated.select("sector", known.alias("known"), (F.when(known, F.year("closed")).otherwise(last_year) - F.year("opened")).alias("age"))
+    counts = ages.groupBy("sector", "age").agg(F.count(F.lit(1)).alias("n"), F.count_if("known").alias("n_closed"))
+    every = counts.groupBy("sector").agg(F.max("age").alias("oldest")).select(
+        "sector", F.explode(F.sequence(F.lit(0), "oldest")).alias("age"))
+    filled = (every.join(counts.withColumnRenamed("sector", "of"), F.col("sector").eqNullSafe(F.col("of")) & (every.age == counts.age), "left")
+              .select("sector", every.age, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "n_closed")]))
+    order = Window.partitionBy("sector").orderBy("age")
+    at_risk = filled.withColumn("n_at_risk", F.sum("n").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stays = F.product(1 - F.col("n_closed") / F.col("n_at_risk")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.select("sector", "age", "n_at_risk", "n_closed", stays.alias("survival"))
+
+
 # ----------------------------------------------------------------- partners
 
 def entry_date(partners: DataFrame) -> DataFrame:
@@ -352,6 +378,11 @@ def company_groups_job(spark, data_dir):
     return company_groups(*(_t(spark, data_dir, t) for t in ("companies", "partners", "establishments")))
 
 
+def establishment_survival_job(spark, data_dir, last_year: int = 2025):
+    """Share of each sector's establishments still open after each year of age."""
+    return establishment_survival(_t(spark, data_dir, "establishments"), last_year)
+
+
 def special_situation_years_job(spark, data_dir):
     """Establishments under a special situation, with its date as dd/MM/yyyy and year."""
     return special_situation_years(_t(spark, data_dir, "establishments"))
@@ -540,3 +571,15 @@ WINDOW w AS (ORDER BY qualificacao_do_socio DESC NULLS LAST, d ASC NULLS FIRST,
              nome_do_socio_ou_razao_social ASC NULLS LAST, cnpj_ou_cpf_do_socio ASC NULLS LAST,
              cnpj_basico ASC NULLS LAST)
 QUALIFY rank <= 5"""
+
+ESTABLISHMENT_SURVIVAL_SQL = """
+WITH e AS (SELECT left(cnae_fiscal_principal, 2) AS sector, situacao_cadastral = '08' AS ended,
+                  CASE WHEN regexp_full_match(data_de_inicio_atividade, '[0-9]{8}') THEN try_strptime(data_de_inicio_atividade, '%Y%m%d') END AS opened,
+                  CASE WHEN regexp_full_match(data_situacao_cadastral, '[0-9]{8}') THEN try_strptime(data_situacao_cadastral, '%Y%m%d') END AS closed
+           FROM establishments),
+     a AS (SELECT sector, ended AND year(closed) <= 2025 AS known, CASE WHEN known THEN year(closed) ELSE 2025 END - year(opened) AS age
+           FROM e WHERE year(opened) <= 2025 AND (NOT ended OR closed >= opened)),
+     s AS (SELECT sector, unnest(range(max(age) + 1)) AS age FROM a GROUP BY sector),
+     c AS (SELECT s.sector AS sector, CAST(s.age AS INT) AS age, count(*) AS n_at_risk, count(*) FILTER (WHERE known AND a.age = s.age) AS n_closed
+           FROM s JOIN a ON a.sector = s.sector AND a.age >= s.age GROUP BY ALL)
+SELECT *, product(1 - n_closed / n_at_risk) OVER (PARTITION BY sector ORDER BY age) AS survival FROM c"""

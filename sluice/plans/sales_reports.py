@@ -1,4 +1,4 @@
-"""Reports over stored sales: commissions of the sellers, and products that are bought together.
+"""Reports over stored sales: totals, commissions of the sellers, and products that are bought together.
 
 Repeated copies of invoices and items count once. Sums and counts are made per invoice or product before tables are joined.
 """
@@ -15,16 +15,23 @@ from sluice.tables import read_table
 BASKET_BLOCK = 1000
 
 
+def counted_sales(invoices: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each invoice number once (numero, data_venda, matricula, cpf), and each item once.
+
+    Of several invoices with one number, the first by date, seller and buyer counts.
+    """
+    order = ["data_venda", "matricula", "cpf"]
+    return (invoices.groupBy("numero").agg(F.min(F.struct(*order)).alias("i")).select("numero", "i.*"),
+            items.select("numero", "codigo_do_produto", "quantidade", "preco").distinct())
+
+
 def seller_commissions(invoices: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller and month of sale: invoices with items, their revenue, and the seller's commission on it.
 
-    Of several invoices with one number, the first by date, seller and buyer counts. A seller who isn't in
-    ``sellers`` has neither name nor commission.
+    Repeated rows count once (see ``counted_sales``). A seller who isn't in ``sellers`` has neither name nor commission.
     """
-    order = ["data_venda", "matricula", "cpf"]
-    first = invoices.groupBy("numero").agg(F.min(F.struct(*order)).alias("i")).select("numero", "i.matricula", "i.data_venda")
-    paid = (items.select("numero", "codigo_do_produto", "quantidade", "preco").distinct()
-            .groupBy("numero").agg(F.sum(F.col("quantidade") * F.col("preco")).alias("revenue")))
+    first, sold = counted_sales(invoices, items)
+    paid = sold.groupBy("numero").agg(F.sum(F.col("quantidade") * F.col("preco")).alias("revenue"))
     monthly = (first.join(paid, "numero")
                .groupBy("matricula", F.trunc("data_venda", "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("n_invoices"), F.sum("revenue").alias("revenue")))
@@ -33,6 +40,24 @@ def seller_commissions(invoices: DataFrame, items: DataFrame, sellers: DataFrame
                     (F.col("revenue") * F.col("percentual_comissao")).alias("commission")))
 
 
+def sales_summary(invoices: DataFrame, items: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
+    """Invoices, buyers and revenue by year, buyer's state and packaging, and by every subset of the three.
+
+    ``grouped_by`` names the columns of the subset; the others are NULL. A buyer or product that isn't in its table also
+    gives NULL, and its sales still count. Revenue is summed per invoice and packaging before the rows are multiplied for the subsets.
+    """
+    by = ["year", "estado", "embalagem"]
+    first, sold = counted_sales(invoices, items)
+    packed = (sold.join(products.select("codigo_do_produto", "embalagem"), "codigo_do_produto", "left")
+              .groupBy("numero", "embalagem").agg(F.sum(F.col("quantidade") * F.col("preco")).alias("revenue")))
+    sales = (first.join(packed, "numero").join(buyers.select("cpf", "estado"), "cpf", "left")
+             .withColumn("year", F.year("data_venda")))
+    name = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    return sales.cube(*by).agg(name.alias("grouped_by"), F.count_distinct("numero").alias("n_invoices"),
+                               F.count_distinct("cpf").alias("n_buyers"), F.sum("revenue").alias("revenue")).select(
+        "grouped_by", *by, "n_invoices", "n_buyers", "revenue")
+
+
 def products_bought_together(items: DataFrame) -> DataFrame:
     """Each pair of products that share a basket (the items of one number), with their baskets and lift.
 
@@ -64,6 +89,11 @@ def seller_commissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_commissions(*(read_table(spark, data_dir, t) for t in ("invoices", "invoice_items", "sellers")))
 
 
+def sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by year, state and packaging, with all subtotals and the grand total."""
+    return sales_summary(*(read_table(spark, data_dir, t) for t in ("invoices", "invoice_items", "buyers", "products")))
+
+
 def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products in the same baskets, and how much more often than by chance."""
     return products_bought_together(read_table(spark, data_dir, "invoice_items"))
@@ -84,3 +114,13 @@ WITH b AS (SELECT DISTINCT numero, codigo_do_produto AS p FROM invoice_items),
 SELECT c.a AS product_a, c.b AS product_b, c.n AS n_baskets, sa.n AS n_a, sb.n AS n_b,
        c.n * (SELECT count(DISTINCT numero) FROM b) / (sa.n * sb.n) AS lift
 FROM c JOIN s sa ON sa.p = c.a JOIN s sb ON sb.p = c.b"""
+
+SALES_SUMMARY_SQL = """
+WITH i AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY numero ORDER BY data_venda, matricula, cpf) = 1),
+     s AS (SELECT numero, i.cpf AS cpf, CAST(year(data_venda) AS INT) AS year, estado, embalagem, quantidade * preco AS paid
+           FROM i JOIN (SELECT DISTINCT * FROM invoice_items) t USING (numero)
+           LEFT JOIN buyers b ON b.cpf = i.cpf LEFT JOIN products p ON p.codigo_do_produto = t.codigo_do_produto)
+SELECT concat_ws(',', CASE grouping(year) WHEN 0 THEN 'year' END, CASE grouping(estado) WHEN 0 THEN 'estado' END,
+                 CASE grouping(embalagem) WHEN 0 THEN 'embalagem' END) AS grouped_by,
+       year, estado, embalagem, count(DISTINCT numero) AS n_invoices, count(DISTINCT cpf) AS n_buyers, sum(paid) AS revenue
+FROM s GROUP BY CUBE (year, estado, embalagem)"""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.components import connected_components, groups_by_shared
-from sluice.plans import access_log, hashtags, outbreaks, registry, sales_reports
+from sluice.plans import access_log, hashtags, listings, outbreaks, registry, sales_reports
 from sluice.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -148,3 +148,28 @@ def test_forecasts_beat_repeating_last_year(spark, sf001, first_month):
     known = {(r.uf, f"{r.year}-{r.month}"): r.dengue for r in cases.itertuples()}
     last = np.array([known.get((r.uf, f"{int(r.month[:4]) - 1}{r.month[4:]}"), 0) for r in found.itertuples()])
     assert np.square(found.forecast - found.actual).sum() < np.square(last - found.actual).sum()
+
+
+@pytest.mark.parametrize("job, sql", [(sales_reports.sales_summary_job, sales_reports.SALES_SUMMARY_SQL),
+                                      (access_log.client_visits_job, access_log.CLIENT_VISITS_SQL),
+                                      (registry.establishment_survival_job, registry.ESTABLISHMENT_SURVIVAL_SQL),
+                                      (outbreaks.rain_case_lags_job, outbreaks.RAIN_CASE_LAGS_SQL)])
+def test_more_reports_match_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+def test_visits_pass_over_hours_and_end_after_the_gap(spark):
+    at = lambda minutes: dt.datetime(2026, 1, 1, 22, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    times = [0, 30, 59.5, 89.5, 119.6, 149, 200, 200]
+    rows = [(["c", "::ffff:c"][i % 2], at(t), 500 + 100 * (i % 2), 1) for i, t in enumerate(times)]
+    found = access_log.client_visits(spark.createDataFrame(rows, "client string, at timestamp, status int, bytes long")).collect()
+    minutes = lambda t: (t.timestamp() - at(0).timestamp()) / 60
+    assert sorted((r.client, minutes(r.started_at), minutes(r.ended_at), *r[3:]) for r in found) == [
+        ("c", 0, 89.5, 4, 2, 4), ("c", pytest.approx(119.6), 149, 2, 1, 2), ("c", 200, 200, 2, 1, 2)]
+
+
+def test_bargains_compare_with_the_median(spark):
+    prices = ["R$ 10.000", "R$ 9000", "R$ 5.000", "R$ 12.000", "R$ 0", "on request", None]
+    cards = [(1, i, "Any Model 2020", p) for i, p in enumerate(prices)] + [(2, 0, "Any Model 2021", "R$ 1"), (2, 1, "Any Model", "R$ 1")]
+    found = listings.bargains(spark.createDataFrame(cards, "page_id long, card_no int, name string, price string")).collect()
+    assert list(map(tuple, found)) == [(1, 2, "Any Model", 2020, 5000, 9500.0, 4)]

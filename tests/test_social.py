@@ -218,3 +218,51 @@ def test_extract_run_check_small_case(spark):
     ])
     got = {r.extract_date.isoformat(): tuple(r)[1:] for r in social.extract_run_check(pages).collect()}
     assert got == {"2026-01-01": (2, 0, 1, True, 1), "2026-01-02": (1, 1, 0, False, 0)}
+
+
+def test_influence_solves_the_reply_network(spark, sf001):
+    import numpy as np
+
+    from sluice.plans import accounts
+    pages = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    found = {r.user_id: (r.n_replies, r.influence) for r in accounts.account_influence(pages).collect()}
+    posts = {(p.id, p.author_id, p.in_reply_to_user_id) for r in pages.select("data").collect() for p in r.data or []}
+    posts = [(a, b) for i, a, b in posts if None not in (i, a, b) and a != b]
+    users = sorted({u for pair in posts for u in pair})
+    weight = np.zeros((len(users), len(users)))
+    for a, b in posts:
+        weight[users.index(a), users.index(b)] += 1
+    sent = weight.sum(1, keepdims=True)
+    step = np.where(sent > 0, weight / np.maximum(sent, 1), 1 / len(users))
+    exact = np.linalg.solve(np.eye(len(users)) - 0.85 * step.T, np.full(len(users), 0.15 / len(users)))
+    assert [found[u][0] for u in users] == weight.sum(0).tolist() and len(found) == len(users)
+    assert np.allclose([found[u][1] for u in users], exact, rtol=1e-3)
+    assert accounts.account_influence(pages.where("false")).count() == 0
+
+
+def test_erased_users_leave_every_layer(spark, scratch):
+    from sluice.plans import accounts
+    from sluice.sources.pages import BRONZE, read_bronze_json
+    post = lambda author, i: (author, None, None, i, None, None, "made up")
+    user = lambda i: (None, i, None, None)
+    pages = spark.createDataFrame([
+        ("2026-01-01", "q", 1, [post("x", "1"), post("a", "2"), post(None, "3")], ([user("x"), user("a")],), ("t",)),
+        ("2026-01-01", "q", 1, [post("x", "1")], None, None), ("2026-01-02", "q", 1, [post("x", "4")], ([user("x")],), None),
+        ("2026-01-03", "q", 1, [post("a", "5")], None, None), ("2026-01-04", "q", 1, None, None, None)], BRONZE)
+    social.land_bronze(pages, f"{scratch}/bronze")
+    social.write_partitioned(social.silver_posts(pages), f"{scratch}/tweet")
+    social.write_partitioned(social.silver_users(pages), f"{scratch}/user")
+    files = lambda day: {f for f in spark.read.parquet(f"{scratch}/tweet").inputFiles() if day in f}
+    untouched = files("2026-01-03")
+    users = spark.createDataFrame([("x",), ("x",), (None,), ("nobody",)], "id string")
+    erase = lambda: accounts.erase_users(users, f"{scratch}/bronze", f"{scratch}/tweet", f"{scratch}/user")
+    assert sorted(map(str, erase().collect())) == [
+        "Row(extract_date=datetime.date(2026, 1, 1), n_posts=2, n_users=1)", "Row(extract_date=datetime.date(2026, 1, 2), n_posts=1, n_users=1)"]
+    bronze = read_bronze_json(spark, f"{scratch}/bronze")
+    left = sorted((str(r.extract_date), None if r.data is None else [p.id for p in r.data], r.meta and r.meta.next_token) for r in bronze.collect())
+    assert left == [("2026-01-01", [], None), ("2026-01-01", ["2", "3"], "t"), ("2026-01-02", [], None), ("2026-01-03", ["5"], None),
+                    ("2026-01-04", None, None)]
+    assert {r.id for r in spark.read.parquet(f"{scratch}/tweet").collect()} == {"2", "3", "5"}
+    assert {r.id for r in spark.read.parquet(f"{scratch}/user").collect()} == {"a"}
+    assert untouched and untouched == files("2026-01-03")
+    assert erase().count() == 0
