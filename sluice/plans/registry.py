@@ -96,11 +96,11 @@ def run_registry_clean(spark: SparkSession, paths: dict[str, str], out_dir: str,
     With ``bucketed_into`` (a database), the cleaned tables are also saved there
     bucketed by company key, for shuffle-free joins and per-company summaries.
     """
-    from sluice.session import cut_lineage
+    from sluice.session import stage
     raw = {t: read_registry_files(spark, p, t) for t, p in paths.items()}
     raw["partners"] = type_partners(raw["partners"])
     # Each table's text is parsed once; profiling and cleaning read the staged copy.
-    raw = {t: cut_lineage(df) for t, df in raw.items()}
+    raw = {t: stage(df, t) for t, df in raw.items()}
     profile = null_profile(raw["companies"], "companies")
     for t in ("establishments", "partners"):
         profile = profile.unionByName(null_profile(raw[t], t))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.functions.dates import iso_instant, run_day, text_date, weekday_name
+from sluice.session import stage
 from sluice.sources.pages import PAGE, read_bronze_json
 
 ACCOUNT_ID = "1504000000000000001"
@@ -259,7 +260,6 @@ def run_search_extract(windows: DataFrame, connect, out_dir: str) -> DataFrame:
     number in the window and its parameters. Both come from one run of requests; see ``search_answers`` for
     ``connect``. A page that can't be had, or a token that comes again, fails the job before anything is landed.
     """
-    from sluice.session import stage
     from sluice.sources.search_api import search_answers
     spread = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     answers = stage(search_answers(windows.repartition(spread, "extract_date", "query"), connect), "search-answers")
@@ -319,15 +319,17 @@ def run_backfill(spark: SparkSession, pages: DataFrame, root: str, start: str |
     selected = pages.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     land_bronze(selected, f"{root}/bronze")
     # Days landed earlier whose pages are gone now (a bounded list of dates).
-    landed = read_bronze_json(spark, f"{root}/bronze").select(F.col("extract_date").cast("date").alias("day")).distinct()
+    folders = spark.read.format("binaryFile").load(f"{root}/bronze")
+    landed = folders.select(F.col("extract_date").cast("date").alias("day")).distinct()
     gone = (landed.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
             .join(selected.select(day.alias("day")).distinct(), "day", "left_anti"))
     for row in gone.collect():
         spark.createDataFrame([], PAGE).write.mode("overwrite").json(f"{root}/bronze/extract_date={row.day}")
-    bronze = read_bronze_json(spark, f"{root}/bronze").where(
-        F.col("extract_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    # The landed JSON is parsed once; both silver tables and the summary read the staged pages.
+    bronze = stage(read_bronze_json(spark, f"{root}/bronze").where(
+        F.col("extract_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))), "bronze-pages")
     posts, users = silver_posts(bronze), silver_users(bronze)
-    # Landed bronze holds each day in its own files, so the silver writes need no rebalancing.
+    # The pages of a landed day lie together, so the silver writes need no rebalancing.
     write_partitioned(posts, f"{root}/silver/tweet", rebalance=False)
     write_partitioned(users, f"{root}/silver/user", rebalance=False)
     summary = backfill_summary(bronze, start, end)
