@@ -1,18 +1,18 @@
 """Order MinHash fingerprints, sensitive to the edit distance between texts.
 
 A text's k-mers are numbered by occurrence, so a repeated k-mer counts as often
-as it stands there. Each of the SKETCHES rotated orders of the k-mer hashes
+as it stands there. Each of the SKETCHES rotated orders of the hashes of k-mer and number together
 selects the TUPLE smallest ones; they are put back into text order and hashed together.
 Two texts agree on such a value when they share both the k-mers and their order.
 """
 
 from __future__ import annotations
 
-import bisect
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from sluice.llm.common import documents, mix, parallelism
 KMER = 6
 SKETCHES = 64
 TUPLE = 2
-# Of the k-mers of a long text, those this close after a starting point are looked at first: about so many for each.
-LIKELY = 16
 # Characters whose hashes are computed at a time.
 BLOCK_CHARS = 1 << 18
+# K-mers that are numbered at a time, those of a range of hashes. Memory for longer texts doesn't grow beyond that, except for
+# a single k-mer that stands there more often.
+NUMBERED = 1 << 22
 
 
 def _kmer_hashes(codes: np.ndarray) -> np.ndarray:
@@ -40,42 +41,51 @@ def _kmer_hashes(codes: np.ndarray) -> np.ndarray:
     return mix(packed)
 
 
-def _ordered_tuples(hashes: np.ndarray, places: np.ndarray) -> np.ndarray | None:
-    """One value for each sketch from k-mers (hash, place in the text), or None if a starting point lacks k-mers."""
-    order = np.lexsort((places, hashes))
-    hashes, places = hashes[order], places[order]
-    first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each k-mer and its number among equal ones, from k-mer hashes in text order."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    first = np.ones(len(hashes), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
     occurrence = np.arange(len(hashes)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    out = np.empty_like(hashes)
+    out[order] = mix(ordered + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return out
+
+
+def _smallest(named: np.ndarray) -> np.ndarray:
+    """For each sketch, the positions in ``named`` of the TUPLE smallest values from its starting point on."""
+    order = np.argsort(named)
     starts = np.arange(SKETCHES, dtype=np.uint64) << np.uint64(64 - SKETCHES.bit_length() + 1)
-    chosen = (np.searchsorted(hashes, starts)[:, None] + np.arange(min(TUPLE, len(hashes)))) % len(hashes)
-    chosen = np.take_along_axis(chosen, np.argsort(places[chosen], axis=1), axis=1)
-    named = mix(hashes + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[chosen]
-    out = np.zeros(SKETCHES, np.uint64)
-    for i in range(named.shape[1]):
-        out = mix(out + named[:, i])
-    return out.astype(np.uint32)
+    first = np.searchsorted(named, starts, sorter=order)
+    return order[(first[:, None] + np.arange(min(TUPLE, len(named)))) % len(named)]
 
 
 def sketch(text: str) -> np.ndarray:
     """SKETCHES 32-bit values. The empty text has a fingerprint too, shared with no other text but by chance."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     n = max(1, len(codes) - KMER + 1)
-    share = LIKELY * SKETCHES / n
-    if share < 0.5:
-        # All k-mers at most ``near`` after a starting point; the selection is the same as from all k-mers.
-        near = np.uint64(int(share * 2**64) // SKETCHES)
-        hashes, places = [], []
+    ranges = -(-n // NUMBERED)
+    names, places = [], []
+    for part in range(ranges):
+        hashes, at = [], []
         for first in range(0, n, BLOCK_CHARS):
-            part = _kmer_hashes(codes[first:first + BLOCK_CHARS + KMER - 1])
-            kept = np.flatnonzero((part & np.uint64(2**64 // SKETCHES - 1)) < near)
-            hashes.append(part[kept])
-            places.append(kept + first)
-        hashes = np.concatenate(hashes)
-        sector = np.bincount((hashes >> np.uint64(64 - SKETCHES.bit_length() + 1)).astype(np.int64), minlength=SKETCHES)
-        if sector.min() >= TUPLE:
-            return _ordered_tuples(hashes, np.concatenate(places))
-    hashes = _kmer_hashes(codes)
-    return _ordered_tuples(hashes, np.arange(len(hashes)))
+            block = _kmer_hashes(codes[first:first + BLOCK_CHARS + KMER - 1])
+            own = np.flatnonzero(block % np.uint64(ranges) == part) if ranges > 1 else np.arange(len(block))
+            hashes.append(block[own])
+            at.append(own + first)
+        named = _numbered(np.concatenate(hashes))
+        if len(named):
+            kept = np.unique(_smallest(named))
+            names.append(named[kept])
+            places.append(np.concatenate(at)[kept])
+    named, places = np.concatenate(names), np.concatenate(places)
+    chosen = _smallest(named)
+    chosen = np.take_along_axis(chosen, np.argsort(places[chosen], axis=1), axis=1)
+    out = np.zeros(SKETCHES, np.uint64)
+    for i in range(chosen.shape[1]):
+        out = mix(out + named[chosen[:, i]])
+    return out.astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -91,11 +101,12 @@ def _with_neighbours(docs: DataFrame, parts: int) -> DataFrame:
     """
     ids = docs.select(F.coalesce("doc_id", F.lit(-2**63)).cast("long").alias("key"))
     # At most ``parts`` numbers, whatever the size of the table.
-    bounds = sorted({int(x) for x in ids.approxQuantile("key", [i / parts for i in range(1, parts)], 0.1 / parts)})
+    bounds = np.array(sorted({int(x) for x in ids.approxQuantile("key", [i / parts for i in range(1, parts)], 0.1 / parts)}),
+                      np.int64)
 
     @F.pandas_udf("int")
     def part(keys):
-        return len(bounds) - keys.map(lambda k: bisect.bisect_left(bounds, k)).astype("int32")
+        return pd.Series(len(bounds) - np.searchsorted(bounds, keys.to_numpy()), dtype="int32")
 
     placed = docs.withColumn("key", F.coalesce("doc_id", F.lit(-2**63)).cast("long"))
     placed = placed.withColumn("part", part("key"))
