@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sluice.plans.social import ACCOUNT_ID, daily_engagement, silver_posts
+from sluice.plans.social import ACCOUNT_ID, clear_partition, daily_engagement, silver_posts, write_partitioned
 from sluice.sources.pages import PAGE
 
 
@@ -23,11 +24,23 @@ def _trigger(writer, available_now: bool):
 
 def silver_posts_stream(spark: SparkSession, bronze_root: str, silver_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Append the posts of every newly landed page to the silver table, partitioned by process_date."""
-    posts = silver_posts(bronze_stream(spark, bronze_root))
-    writer = (posts.writeStream.format("parquet").partitionBy("process_date")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now).start(silver_path)
+    """Bring the posts of every day with newly landed pages to the silver table, partitioned by process_date.
+
+    Each such day is flattened whole from its landed pages and replaces its partition. So a day that lands again, or a
+    batch that is repeated after a stop, never counts twice; a day that lands again without posts becomes empty.
+    """
+    def replace_days(batch: DataFrame, _batch_id: int) -> None:
+        days = [row.extract_date for row in batch.select("extract_date").distinct().collect()]
+        landed = batch.sparkSession.read.schema(batch.schema).json(bronze_root).where(F.col("extract_date").isin(days))
+        posts = silver_posts(landed)
+        write_partitioned(posts, silver_path)
+        filled = landed.where(F.size("data") > 0).select("extract_date").distinct().collect()
+        for day in set(days) - {row.extract_date for row in filled}:
+            clear_partition(batch.sparkSession, silver_path, posts.schema, "process_date", day)
+
+    writer = (bronze_stream(spark, bronze_root).writeStream.foreachBatch(replace_days)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
 
 
 def engagement_stream(spark: SparkSession, bronze_root: str, report_path: str, checkpoint: str,

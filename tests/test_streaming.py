@@ -37,6 +37,21 @@ def test_silver_and_engagement_streams_match_batch(spark, sf0001, scratch):
     assert report.exceptAll(want).count() == 0 and want.exceptAll(report).count() == 0
 
 
+def test_a_day_that_lands_again_replaces_its_silver_posts(spark, sf0001, scratch):
+    pages = spark.read.parquet(f"{sf0001}/search_pages.parquet")
+    full = [r.extract_date for r in pages.where(F.size("data") > 1).select("extract_date").distinct().orderBy("extract_date").take(3)]
+    pages = pages.where(F.col("extract_date").isin(full))
+    # The second day lands again with the first post of each page only, the third without any.
+    data = F.when(F.col("extract_date") == full[1], F.slice("data", 1, 1)).otherwise(F.slice("data", 1, 0))
+    again = pages.where(F.col("extract_date") != full[0]).withColumn("data", data)
+    for landed in (pages, again):
+        social.land_bronze(landed, f"{scratch}/bronze")
+        streaming_social.silver_posts_stream(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/c").awaitTermination()
+    silver = spark.read.parquet(f"{scratch}/silver").select(*social.POST_COLUMNS, "process_date")
+    want = social.silver_posts(pages.where(F.col("extract_date") == full[0]).unionByName(again)).select(silver.columns)
+    assert want.count() and silver.exceptAll(want).count() == 0 and want.exceptAll(silver).count() == 0
+
+
 def test_invalid_address_refuses_to_start(spark, scratch):
     import pytest
     with pytest.raises(ValueError):
