@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import documents, lower_ascii, parallelism, range_hashes, staged, text_blocks, word_bounds
-from sluice.llm.exchange import BUCKETS_PER_TASK, answers, asked, groups, in_parts, met, replies, with_answers
+from sluice.llm.common import documents, lower_ascii, range_hashes, staged, text_blocks, word_bounds
+from sluice.llm.exchange import answers, asked, groups, in_parts, met, part_count, replies, with_answers
 
 DEPTH = 5
 # Costs travel as whole numbers of this fraction.
@@ -106,15 +106,14 @@ def context_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return found, times[:, None]
 
 
-def context_edges(docs: DataFrame) -> np.ndarray:
-    """Inner edges of buckets with about as many keys each, from the contexts of one document in 64."""
+def context_edges(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Inner edges of ``buckets`` with about as many keys each, from the contexts of one document in 64."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _first, _last, data, offsets in text_blocks(batch):
                 found = np.unique(_keys(data, offsets)[0]) >> np.uint64(8)
                 yield pa.record_batch([pa.array(found.astype(np.int64))], names=["context"])
 
-    buckets = BUCKETS_PER_TASK * parallelism(docs.sparkSession)
     some = docs.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(64)) == 0).select("text")
     edges = some.mapInArrow(contexts, "context long").agg(
         F.percentile_approx("context", [b / buckets for b in range(1, buckets)], 10_000)).first()[0] if buckets > 1 else None
@@ -307,13 +306,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         cost = costs(keys[starts], np.add.reduceat(counts[:, 0], starts), shared.value)
         return np.rint(cost / UNIT).astype(np.int64)[group]
 
-    parts = in_parts(docs, learned.alias("learned"))
-    edges = context_edges(docs)
+    count = part_count(docs)
+    parts = in_parts(docs, count, learned.alias("learned"))
+    edges = context_edges(docs, count)
     questions = staged(asked(parts, context_counts, edges), "contexts")
     shared = docs.sparkSession.sparkContext.broadcast(train(questions, edges))
     # Buckets of contexts are numbered after those of words, so that a part reads the answers about words first.
     model = replies(questions, in_model).withColumn("bucket", F.col("bucket") + F.lit(1 << 30))
-    said = staged(answers(parts, vocabulary, in_training), "vocabulary")
+    said = staged(answers(parts, vocabulary, in_training, count), "vocabulary")
     size = said.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"),
                     F.coalesce(F.sum("distinct"), F.lit(0)).alias("words")).first()
     unseen = float(np.log10(size["tokens"] + size["words"] + 1))

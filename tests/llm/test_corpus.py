@@ -12,11 +12,12 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import (components, context_tree, decontamination, fingerprints, fm_index, minhash, mixing, quality, sharding,
-                        suffix_array, tokens)
+from sluice.llm import (components, context_tree, decontamination, exchange, fingerprints, fm_index, minhash, mixing, quality,
+                        repeats, sharding, suffix_array, tokens)
 
 SCHEMA = "doc_id long, text string, source string, part int, size string"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -64,6 +65,15 @@ def test_repeats_match_brute_force(docs, rows, nothing, words):
     assert remove(nothing).count() == 0
 
 
+def test_anchors_of_bytes_spread_evenly_over_buckets():
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefgh ") for _ in range(5000)) for _ in range(20)]
+    table = pa.table({"doc_id": range(20), "text": texts})
+    anchors = np.concatenate([b.pieces.anchor for b in repeats._blocks(table, repeats.Units(words=False, kmer=20))])
+    sizes = np.bincount(np.searchsorted(exchange.even_edges(50), anchors, "right"), minlength=50)
+    assert sizes.max() < 2 * sizes.mean()
+
+
 def test_near_duplicates_match_brute_force(docs, rows, nothing):
     sets = {}
     for i, text, *_ in rows:
