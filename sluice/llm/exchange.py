@@ -10,6 +10,7 @@ Keys and values travel as packed arrays.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,17 @@ from sluice.llm.common import parallelism
 
 # Parts, and buckets, per shuffle partition: several even out their sizes, and a task holds one at a time.
 PARTS_PER_TASK = 2
+# Every part may write to every bucket. There are no more of them than give each such message this many bytes of
+# text, so that the number of messages grows with the text and not with the square of the partitions.
+MESSAGE_BYTES = 1 << 14
+# Parts that are made of short tables too, so that these use several cores.
+FEWEST_PARTS = 16
 
 
 def part_count(docs: DataFrame) -> int:
     """How many parts, and how many buckets, suit the texts of ``docs``."""
-    return PARTS_PER_TASK * parallelism(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return min(PARTS_PER_TASK * parallelism(docs.sparkSession), max(FEWEST_PARTS, isqrt(size // MESSAGE_BYTES)))
 
 
 def in_parts(docs: DataFrame, count: int, *more: Column) -> DataFrame:

@@ -74,6 +74,19 @@ def test_anchors_of_bytes_spread_evenly_over_buckets():
     assert sizes.max() < 2 * sizes.mean()
 
 
+def test_messages_grow_with_the_text_not_with_the_partitions(spark, docs):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        scores = context_tree.score_documents(docs, F.lit(False))
+        assert scores.count() == docs.count()
+        count = exchange.part_count(docs)
+        numbers = exchange.in_parts(docs, count).select("part").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert numbers <= count <= 16
+
+
 def test_near_duplicates_match_brute_force(docs, rows, nothing):
     sets = {}
     for i, text, *_ in rows:
