Sales summary (sales_summary): count invoices and buyers by sums, not by holding them

Symptom: the summary of sales spilled to disk, and its tasks held every invoice and buyer once for each subset of year, state and packaging.
Evidence: over 14.5 million items (148 MB of Parquet, 2 GB heap, 6 cores, 24 partitions) it spilled 1,354 MB to disk, most of it while counting distinct invoices and buyers; one task held up to 325 MB.
Fix: one row of each invoice and buyer is marked to stand for the others, so the subsets need only sums over a small table. Copies of items are dropped after the items are dealt out, not in each piece of the file.
Effect: at 1 GB of input CPU 617 -> 263 s, shuffle 1.51 -> 0.91 GB, spill 0.83 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 756 -> 470 MB; at 6 GB of input CPU 2814 -> 782 s, shuffle 8.68 -> 5.32 GB, spill 5.87 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 1511 -> 940 MB; with hot keys, at 1 GB of input CPU 585 -> 260 s, shuffle 1.49 -> 0.90 GB, spill 0.82 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 756 -> 470 MB.

@@ -5,7 +5,7 @@ Repeated copies of invoices and items count once. Sums and counts are made per i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import stage
@@ -40,21 +40,45 @@ def seller_commissions(invoices: DataFrame, items: DataFrame, sellers: DataFrame
                     (F.col("revenue") * F.col("percentual_comissao")).alias("commission")))
 
 
+def _stands_for(column: str, *within: str) -> Column:
+    """True where ``column`` has its least value among the rows with the same ``within``, or all of them are NULL."""
+    return F.col(column).eqNullSafe(F.min(column).over(Window.partitionBy(*within)))
+
+
 def sales_summary(invoices: DataFrame, items: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
     """Invoices, buyers and revenue by year, buyer's state and packaging, and by every subset of the three.
 
     ``grouped_by`` names the columns of the subset; the others are NULL. A buyer or product that isn't in its table also
     gives NULL, and its sales still count. Revenue is summed per invoice and packaging before the rows are multiplied for the subsets.
+
+    An invoice or buyer that has several rows in a subset counts once there. One of these rows is marked to stand for
+    all of them, so that only sums are left to do for the subsets, and no task holds the invoices and buyers of each.
     """
     by = ["year", "estado", "embalagem"]
-    first, sold = counted_sales(invoices, items)
+    # Copies of items are rare, so a task that looked for them in its piece of the file would hold all of the piece.
+    first, sold = counted_sales(invoices, items.repartition("numero", "codigo_do_produto"))
     packed = (sold.join(products.select("codigo_do_produto", "embalagem"), "codigo_do_produto", "left")
               .groupBy("numero", "embalagem").agg(F.sum(F.col("quantidade") * F.col("preco")).alias("revenue")))
-    sales = (first.join(packed, "numero").join(buyers.select("cpf", "estado"), "cpf", "left")
-             .withColumn("year", F.year("data_venda")))
+    bought = (first.join(packed, "numero").withColumn("of_invoice", _stands_for("embalagem", "numero"))
+              .groupBy("cpf", F.year("data_venda").alias("year"), "embalagem")
+              .agg(F.count(F.lit(1)).alias("n_packed"), F.count_if("of_invoice").alias("n_invoices"), F.sum("revenue").alias("revenue")))
+    # A buyer's invoices count in each state that the buyer is listed with, and once where states don't matter.
+    states = (buyers.groupBy("cpf", "estado").agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("of_states", _stands_for("estado", "cpf")))
+    marked = (bought.withColumn("of_years", _stands_for("year", "cpf", "embalagem"))
+              .withColumn("of_packagings", _stands_for("embalagem", "cpf", "year"))
+              .withColumn("of_buyer", F.col("of_packagings") & _stands_for("year", "cpf"))
+              .join(states, "cpf", "left").withColumn("of_states", F.coalesce("of_states", F.lit(True))))
+    sales = marked.groupBy(*by, "of_years", "of_packagings", "of_buyer", "of_states").agg(
+        F.sum("n_packed").alias("n_packed"), F.sum("n_invoices").alias("n_invoices"), F.count("cpf").alias("n_buyers"),
+        F.sum(F.col("revenue") * F.coalesce("copies", F.lit(1))).alias("revenue"))
+    year, state, packaging = (F.grouping(c) == 0 for c in by)
+    once = state | F.col("of_states")
+    buyer = F.when(year & packaging, True).when(year, F.col("of_packagings")).when(packaging, F.col("of_years")).otherwise(F.col("of_buyer"))
     name = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
-    return sales.cube(*by).agg(name.alias("grouped_by"), F.count_distinct("numero").alias("n_invoices"),
-                               F.count_distinct("cpf").alias("n_buyers"), F.sum("revenue").alias("revenue")).select(
+    return sales.cube(*by).agg(
+        name.alias("grouped_by"), F.sum(F.when(once, F.when(packaging, F.col("n_packed")).otherwise(F.col("n_invoices")))).alias("n_invoices"),
+        F.sum(F.when(once & buyer, F.col("n_buyers"))).alias("n_buyers"), F.sum("revenue").alias("revenue")).select(
         "grouped_by", *by, "n_invoices", "n_buyers", "revenue")
 
 

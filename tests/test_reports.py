@@ -158,6 +158,29 @@ def test_more_reports_match_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+def test_sales_summary_of_odd_rows(spark, scratch):
+    draw = random.Random(2)
+    day = lambda: dt.date(draw.randint(2020, 2022), 5, 1) if draw.random() < 0.9 else None
+    invoices = [(n, draw.choice(["a", "b", "c", "d", None, "gone"]), "m", day()) for n in range(80)]
+    items = [(draw.randrange(85), draw.choice(["p", "q", "r", "s", "gone"]), draw.randint(1, 3) if draw.random() < 0.9 else None, draw.randint(1, 9) / 2)
+             for _ in range(250)]
+    tables = {"invoices": (invoices + invoices[:5] + [(3, "z", "z", dt.date(2023, 1, 1))], "numero long, cpf string, matricula string, data_venda date"),
+              "invoice_items": (items + items[:20], "numero long, codigo_do_produto string, quantidade int, preco double"),
+              "buyers": ([("a", "SP"), ("b", "RJ"), ("b", "SP"), ("b", "SP"), ("c", None), ("c", "AC"), ("d", "AC"), (None, "RJ")], "cpf string, estado string"),
+              "products": ([("p", "can"), ("q", "jar"), ("q", "can"), ("r", None), ("s", "jar"), ("s", "jar")], "codigo_do_produto string, embalagem string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(f"{scratch}/{name}.parquet")
+    assert_same_rows(sales_reports.sales_summary_job(spark, scratch), sales_reports.SALES_SUMMARY_SQL, scratch)
+    empty = [read_table(spark, scratch, t).where("false") for t in ("invoices", "invoice_items", "buyers", "products")]
+    assert sales_reports.sales_summary(*empty).count() == 0
+
+
+def test_subtotals_of_sales_multiply_neither_invoices_nor_buyers(spark, sf001):
+    plan = sales_reports.sales_summary_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    multiplied = [line for line in plan.splitlines() if "Expand" in line]
+    assert multiplied and not any(key in line for line in multiplied for key in ("numero", "cpf"))
+
+
 def test_visits_pass_over_hours_and_end_after_the_gap(spark):
     at = lambda minutes: dt.datetime(2026, 1, 1, 22, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
     times = [0, 30, 59.5, 89.5, 119.6, 149, 200, 200]
