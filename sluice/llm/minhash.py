@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import (SIMILARITY, WORDS_SHINGLE, documents, lower_ascii, mix, range_hashes, staged, text_blocks,
-                               word_bounds)
+from sluice.llm.common import (SIMILARITY, WORDS_SHINGLE, documents, lower_ascii, mix, parallelism, range_hashes, staged,
+                               text_blocks, word_bounds)
 from sluice.llm.components import components
 from sluice.session import ship_package
 
@@ -140,11 +140,29 @@ def stars(like: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """(node, bucket) for the buckets that several nodes have. Of the others, a few remain: those at the edges of a batch.
+
+    Rows are dealt in ranges of the bucket and the node, so that many tasks share a large bucket.
+    """
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket = batch.column("bucket").to_numpy()
+            kept, equal = np.ones(len(bucket), bool), bucket[1:] == bucket[:-1]
+            kept[1:-1] = equal[:-1] | equal[1:]
+            yield batch.filter(pa.array(kept))
+
+    rows = nodes.select("node", F.explode("buckets").alias("bucket"))
+    return staged(rows.repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
+                  .mapInArrow(shared, "node long, bucket long"), "minhash-buckets")
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that may be similar, with their estimated likeness.
 
-    Rows are dealt in ranges of the bucket and a part of the sketch, so that many tasks share a large bucket and
-    similar documents still meet. Of a bucket that isn't compared as a whole, each node also comes as a pair with itself.
+    Most buckets have one node only and are dropped first, so that few sketches are sent. Rows are dealt in ranges of the
+    bucket and a part of the sketch, so that many tasks share a large bucket and similar documents still meet. Of a bucket
+    that isn't compared as a whole, each node also comes as a pair with itself.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, before = None, None
@@ -178,8 +196,10 @@ def _candidates(nodes: DataFrame) -> DataFrame:
                                       names=["a", "b", "likeness"])
 
     place = F.expr(f"substring(sketch, cast(pmod(bucket, {SKETCH_BYTES - 8}) as int) + 1, 8)")
-    rows = nodes.select("node", "size", "sketch", F.explode("buckets").alias("bucket")).withColumn("place", place)
-    return (rows.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place", "node").drop("place")
+    rows = _shared_buckets(nodes).join(nodes.select("node", "size", "sketch"), "node").withColumn("place", place)
+    # Comparing takes far longer than the size of the rows suggests, so their partitions aren't merged by size.
+    return (rows.repartitionByRange(parallelism(nodes.sparkSession), "bucket", "place")
+            .sortWithinPartitions("bucket", "place", "node").drop("place")
             .mapInArrow(pairs, "a long, b long, likeness double").groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
 
 

@@ -103,6 +103,14 @@ def test_near_duplicates_match_brute_force(docs, rows, nothing):
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_only_shared_buckets_get_sketches(spark):
+    nodes = spark.range(4000).selectExpr("id AS node", "array(id - id % 2, 10000 + id, -1 - int(id = 7)) AS buckets")
+    found = {(r.node, r.bucket) for r in minhash._shared_buckets(nodes).collect()}
+    shared = {(n, n - n % 2) for n in range(4000)} | {(n, -1) for n in range(4000) if n != 7}
+    assert shared <= found and len(found - shared) < 40
+    assert minhash._shared_buckets(nodes.where("false")).count() == 0
+
+
 def test_components_follow_every_link(spark):
     draw = random.Random(7)
     links = [(i, i + 1) for i in range(20)] + [(draw.randint(30, 90), draw.randint(30, 90)) for _ in range(45)] + [(99, 100), (99, 100), (98, 99)]
