@@ -47,39 +47,35 @@ def account_influence(pages: DataFrame, damping: float = 0.85) -> DataFrame:
         "user_id", F.coalesce("n_replies", F.lit(0)).alias("n_replies"), (F.col("x") / total).alias("influence"))
 
 
-def _erased(users: DataFrame, column: str) -> DataFrame:
-    return users.select(F.col(users.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-
-
 def erase_users(users: DataFrame, bronze: str, posts: str, profiles: str) -> DataFrame:
     """Remove the posts and profiles of ``users`` (one column of ids) from the landed pages and both silver tables.
 
     Returns the number of posts and profiles taken from the pages of each day. Only days that hold something of these users are
     written again. The silver tables come first and the pages, which tell what is left to do, last: a run
-    after a stop starts over with the same days. Users are matched by join, so there may be any number of them.
+    after a stop starts over with the same days. Users are matched by join, so there may be any number of them. They are worked
+    out once, and so are those of each page: a hash of the ids on a page finds them when the page is read again for its rewrite.
     """
     spark = users.sparkSession
     schema = "extract_date date, n_posts bigint, n_users bigint"
-    landed = read_bronze_json(spark, bronze)
+    erased = stage(users.select(F.col(users.columns[0]).alias("user_id")).where("user_id IS NOT NULL").distinct(), "erased-users")
+    landed = read_bronze_json(spark, bronze).withColumn("_page", F.xxhash64("query", "page_no", "data.author_id", "includes.users.id"))
     ids = F.explode(F.array_union(*[F.coalesce(F.transform(c, lambda x: x[f]), F.array().cast("array<string>"))
                                     for c, f in (("data", "author_id"), ("includes.users", "id"))])).alias("user_id")
-    held = landed.select("extract_date", ids).join(_erased(users, "user_id"), "user_id", "left_semi")
-    days = [r.extract_date for r in held.select("extract_date").distinct().collect()]
+    gone = stage(landed.select("extract_date", "_page", ids).join(erased, "user_id", "left_semi")
+                 .groupBy("extract_date", "_page").agg(F.collect_set("user_id").alias("_gone")), "users-of-pages")
+    days = [r.extract_date for r in gone.select("extract_date").distinct().collect()]
     if not days:
         return spark.createDataFrame([], schema)
     for path, column in ((posts, "author_id"), (profiles, "id")):
         table = read_partitioned(spark, path)
-        kept = stage(table.where(F.col("process_date").isin(days)).join(_erased(users, column), column, "left_anti")
+        kept = stage(table.where(F.col("process_date").isin(days)).join(erased.withColumnRenamed("user_id", column), column, "left_anti")
                      .select(*table.columns), "kept-rows")
         write_partitioned(kept, path)
         full = {r.process_date for r in kept.select("process_date").distinct().collect()}
         for day in set(days) - full:
             clear_partition(spark, path, kept.schema, "process_date", day)
-    pages = stage(landed.where(F.col("extract_date").isin(days)).withColumn("_page", F.monotonically_increasing_id()), "pages")
-    gone = (pages.select("_page", ids).join(_erased(users, "user_id"), "user_id", "left_semi")
-            .groupBy("_page").agg(F.collect_set("user_id").alias("_gone")))
     without = lambda items, field: F.filter(items, lambda x: ~F.coalesce(F.array_contains("_gone", x[field]), F.lit(False)))
-    cleaned = stage(pages.join(gone, "_page", "left").select(
+    cleaned = stage(landed.where(F.col("extract_date").isin(days)).join(gone, ["extract_date", "_page"], "left").select(
         "extract_date", "query", "page_no", without("data", "author_id").alias("data"),
         F.when(F.col("includes").isNotNull(), F.struct(without("includes.users", "id").alias("users"))).alias("includes"), "meta",
         *[(F.coalesce(F.size(old), F.lit(0)) - F.coalesce(F.size(without(old, field)), F.lit(0))).alias(n)

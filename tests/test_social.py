@@ -266,3 +266,27 @@ def test_erased_users_leave_every_layer(spark, scratch):
     assert {r.id for r in spark.read.parquet(f"{scratch}/user").collect()} == {"a"}
     assert untouched and untouched == files("2026-01-03")
     assert erase().count() == 0
+
+
+def test_erased_users_are_worked_out_once_for_all_layers(spark, scratch):
+    from sluice.plans import accounts
+    from sluice.sources.pages import BRONZE, read_bronze_json
+    page = lambda day, number, *authors: (day, None, number, [(a, None, None, None, None, None, "made up") for a in authors], ([(None, "x", None, None)],), None)
+    pages = spark.createDataFrame([page("2026-01-01", 1, "x", "a"), page("2026-01-01", 1, "x", "a"), page("2026-01-01", None, "a"),
+                                   page("2026-01-02", 1, "x", "a"), page("2026-01-02", None, None, "y")], BRONZE)
+    social.land_bronze(pages, f"{scratch}/bronze")
+    social.write_partitioned(social.silver_posts(pages), f"{scratch}/tweet")
+    social.write_partitioned(social.silver_users(pages), f"{scratch}/user")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    users = spark.createDataFrame([("x",), ("y",), (None,)], "id string").mapInArrow(count, "id string")
+    found = accounts.erase_users(users, f"{scratch}/bronze", f"{scratch}/tweet", f"{scratch}/user").collect()
+    assert sorted((r.extract_date.day, r.n_posts, r.n_users) for r in found) == [(1, 2, 3), (2, 2, 2)]
+    left = [(p.author_id, len(r.includes.users)) for r in read_bronze_json(spark, f"{scratch}/bronze").collect() for p in r.data]
+    assert sorted(left, key=str) == [("a", 0)] * 4 + [(None, 0)]
+    assert computed.value == 3
